@@ -11,7 +11,10 @@ size is bounded by the station catalogue, not by the observation volume.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,9 @@ from stationflow.functions.text import fold_name
 from stationflow.operators.planning import DEFAULT_MAX_LINES
 from stationflow.operators.ranking import rank_by
 
+# The packing function travels to the Python workers by value, so executors need no install of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GROUP_KEYS = ("timeline_section", "agg_period", "v")
 BATCH_KEYS = GROUP_KEYS + ("batch_no",)
 EPOCH = "1970-01-01"

@@ -131,7 +131,7 @@ def pending(queue: DataFrame, valid_ledger: DataFrame, resume: bool = True) -> D
     if not resume:
         return queue
     done = valid_ledger.select(*QUEUE_KEY)
-    return queue.join(done, list(QUEUE_KEY), "left_anti")
+    return queue.join(done, list(QUEUE_KEY), "left_anti").select(*queue.columns)
 
 
 def order_queue(queue: DataFrame, rank_col: str = "rank") -> DataFrame:

@@ -61,10 +61,10 @@ def _label_of(header: Column, labels: dict[str, str]) -> Column:
     return F.when(keyword != "", mapping[keyword])
 
 
-def _parse_row(line: Column) -> Column:
-    """One measurement line to ``struct(start, stop, value, ok)``; extra fields are ignored and a missing or
-    empty value is null. ``ok`` is false for a malformed timestamp or number."""
-    fields = F.split(line, ",", 4)
+def _parse_row(fields: Column) -> Column:
+    """One measurement line, split at commas (``split(line, ',', 4)``), to ``struct(start, stop, value, ok)``;
+    extra fields are ignored and a missing or empty value is null. ``ok`` is false for a malformed
+    timestamp or number."""
     start_txt = F.try_element_at(fields, F.lit(1))
     stop_txt = F.try_element_at(fields, F.lit(2))
     value_txt = F.try_element_at(fields, F.lit(3))
@@ -99,27 +99,31 @@ def _tail(lines: Column, skip: int) -> Column:
 def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, prefix_len: int = 7) -> DataFrame:
     """One row per report file: ``file_name, task, n_blocks, reject_reason, blocks``.
 
-    ``blocks`` is an array of structs, one per block in file order, carrying its role, line count, first
-    line and, for measurement and station tables, the parsed rows. ``reject_reason`` is the first file-level
-    reason that applies: ``short_file`` (fewer than two blocks), ``bad_station_table`` (a non-number where a
-    number is due), ``bad_value`` (a malformed timestamp or number in a labelled measurement table).
+    ``blocks`` is an array of structs, one per block in file order, carrying its number, role, line count,
+    first line and, for measurement and station tables, the parsed rows. ``reject_reason`` is the first
+    file-level reason that applies: ``short_file`` (fewer than two blocks), ``bad_station_table`` (a
+    non-number where a number is due), ``bad_value`` (a malformed timestamp or number in a labelled
+    measurement table).
+
+    Roles depend on the distance from the end of the file, so blocks are numbered on the reversed array;
+    every lambda reads only its own arguments, and each block is split into lines once.
     """
     labels = labels or DEFAULT_LABELS
     text = normalise_newlines(F.col("content"))
     body = F.regexp_replace(text, r"^[^\n]*\n?", "")
     trimmed = F.regexp_replace(body, r"^\n+|\n+$", "")
     texts = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\n{2,}"))
-    n = F.size(texts)
-
-    def block(b: Column, i: Column) -> Column:
-        lines = F.split(b, "\n")
-        role = F.when(i == n - 1, F.lit(FOOTER)).when(i == n - 2, F.lit(STATIONS)).otherwise(F.lit(MEASUREMENT))
-        header = F.try_element_at(lines, F.lit(2))
-        variable = F.when(role == MEASUREMENT, _label_of(header, labels))
-        rows = F.when(variable.isNotNull(), F.transform(_tail(lines, 2), _parse_row))
-        stations = F.when(role == STATIONS, F.transform(_tail(lines, 1), _parse_station_line))
+
+    def block(lines: Column, from_end: Column) -> Column:
+        role = F.when(from_end == 0, F.lit(FOOTER)).when(from_end == 1, F.lit(STATIONS)).otherwise(F.lit(MEASUREMENT))
+        variable = F.when(from_end >= 2, _label_of(F.try_element_at(lines, F.lit(2)), labels))
+        rows = F.when(
+            variable.isNotNull(),
+            F.transform(F.transform(_tail(lines, 2), lambda line: F.split(line, ",", 4)), _parse_row),
+        )
+        stations = F.when(from_end == 1, F.transform(_tail(lines, 1), _parse_station_line))
         return F.struct(
-            i.cast("int").alias("block"),
+            from_end.alias("from_end"),
             role.alias("role"),
             F.size(lines).cast("int").alias("n_lines"),
             F.element_at(lines, 1).alias("first_line"),
@@ -128,11 +132,24 @@ def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, p
             stations.alias("stations"),
         )
 
-    parsed = reports.select(
+    split_files = reports.select(
         "file_name",
         task_from_file_name(F.col("file_name"), prefix_len).alias("task"),
-        n.alias("n_blocks"),
-        F.transform(texts, block).alias("blocks"),
+        F.transform(F.reverse(texts), lambda b: F.split(b, "\n")).alias("_lines_from_end"),
+    )
+    # The parse sits inside a generator: filters on its output (such as the reject reason) cannot be
+    # pushed below a generator, so the optimizer never copies the parse into a filter condition.
+    parsed = split_files.select(
+        "file_name",
+        "task",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.size("_lines_from_end").alias("n_blocks"),
+                    F.reverse(F.transform("_lines_from_end", block)).alias("blocks"),
+                )
+            )
+        ),
     )
     bad_station = F.exists(
         "blocks", lambda b: F.coalesce(F.exists(b["stations"], lambda s: ~s["ok"]), F.lit(False))
@@ -148,9 +165,21 @@ def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, p
 
 def report_blocks(structure: DataFrame) -> DataFrame:
     """One row per block of files with at least two blocks, with the file's ``reject_reason``."""
-    return structure.where(F.col("n_blocks") >= 2).select(
-        "file_name", "task", "reject_reason", F.explode("blocks").alias("b")
-    ).select("file_name", "task", "reject_reason", "b.*")
+    exploded = structure.where(F.col("n_blocks") >= 2).select(
+        "file_name", "task", "n_blocks", "reject_reason", F.explode("blocks").alias("b")
+    )
+    return exploded.select(
+        "file_name",
+        "task",
+        (F.col("n_blocks") - 1 - F.col("b.from_end")).cast("int").alias("block"),
+        "reject_reason",
+        "b.role",
+        "b.n_lines",
+        "b.first_line",
+        "b.variable",
+        "b.rows",
+        "b.stations",
+    )
 
 
 def segment_reports(blocks: DataFrame) -> DataFrame:

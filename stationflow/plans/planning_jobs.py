@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.codes import ACCUMULATION, DAILY, HOURLY, MAXIMUM, MINIMUM, PRECIPITATION, TEMPERATURE
 from stationflow.operators import batching, planning
-from stationflow.operators.ledger import valid_requests
+from stationflow.operators import ledger as led
 from stationflow.plans.catalog_jobs import joined_catalog
 from stationflow.plans.registry_jobs import extract_task_ids
-from stationflow.sources.tables import read_request_ledger, read_task_notes
+from stationflow.sources.tables import read_request_ledger
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def pending_for(spark: SparkSession, base: str, plan: ExtractPlan) -> DataFrame:
     queue = queue_for(spark, base, plan)
     if not plan.resume:
         return queue
-    valid = valid_requests(read_request_ledger(spark, base), extract_task_ids(spark, base))
+    valid = led.valid_requests(read_request_ledger(spark, base), extract_task_ids(spark, base))
     return planning.pending(queue, valid, True)
 
 
@@ -147,10 +147,8 @@ def precipitation_request_manifest(spark: SparkSession, base: str) -> DataFrame:
 
 def request_progress(spark: SparkSession, base: str) -> DataFrame:
     """Per station and series: sections planned, requested and pending, with the pending lines."""
-    from stationflow.operators.ledger import request_progress as progress
-
-    valid = valid_requests(read_request_ledger(spark, base), extract_task_ids(spark, base))
-    return progress(queue_for(spark, base, ExtractPlan(resume=False)), valid)
+    valid = led.valid_requests(read_request_ledger(spark, base), extract_task_ids(spark, base))
+    return led.request_progress(queue_for(spark, base, ExtractPlan(resume=False)), valid)
 
 
 def accepted_ledger_rows(packed: DataFrame, accepted: DataFrame) -> DataFrame:
