@@ -14,13 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.dates import REPORT_TIME_FORMAT, REPORT_TIME_PATTERN, parse_payload_time, utc_date
+from stationflow.functions.dates import REPORT_TIME_PATTERN, parse_payload_time, utc_date
 from stationflow.functions.text import normalise_newlines, task_from_file_name
 
 # Header keywords of temperature tables and the variable label each gives.
 DEFAULT_LABELS = {"minima": "T_MIN", "massima": "T_MAX"}
 # A decimal number as it may appear in a value, elevation or coordinate field.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_TS = REPORT_TIME_PATTERN.strip("^$")
+_DEC = DECIMAL_PATTERN.strip("^$")
+# A measurement line: start, stop, then an optional value (empty allowed) and any extra fields.
+ROW_PATTERN = f"^{_TS},{_TS}(,({_DEC})?(,.*)?)?$"
 STATION_FIELDS = (
     "name",
     "network",
@@ -61,25 +65,26 @@ def _label_of(header: Column, labels: dict[str, str]) -> Column:
     return F.when(keyword != "", mapping[keyword])
 
 
-def _parse_row(fields: Column) -> Column:
-    """One measurement line, split at commas (``split(line, ',', 4)``), to ``struct(start, stop, value, ok)``;
-    extra fields are ignored and a missing or empty value is null. ``ok`` is false for a malformed
-    timestamp or number."""
-    start_txt = F.try_element_at(fields, F.lit(1))
-    stop_txt = F.try_element_at(fields, F.lit(2))
+def _parse_row(line: Column) -> Column:
+    """One measurement line to ``struct(start, stop, value, well_formed)``; extra fields are ignored and a
+    missing or empty value is null.
+
+    ``well_formed`` checks the whole line against the strict row pattern; the timestamps are then read
+    with Spark's built-in text-to-timestamp cast, which keeps the written offset, and a date that does not
+    exist reads as null. A row is valid when it is well formed and both instants are not null.
+    """
+    fields = F.split(line, ",", 4)
     value_txt = F.try_element_at(fields, F.lit(3))
-    start = F.try_to_timestamp(start_txt, F.lit(REPORT_TIME_FORMAT))
-    stop = F.try_to_timestamp(stop_txt, F.lit(REPORT_TIME_FORMAT))
-    value_given = value_txt.isNotNull() & (value_txt != "")
-    ok = (
-        F.coalesce(start_txt.rlike(REPORT_TIME_PATTERN), F.lit(False))
-        & F.coalesce(stop_txt.rlike(REPORT_TIME_PATTERN), F.lit(False))
-        & start.isNotNull()
-        & stop.isNotNull()
-        & (~value_given | F.coalesce(value_txt.rlike(DECIMAL_PATTERN), F.lit(False)))
+    return F.struct(
+        F.try_element_at(fields, F.lit(1)).try_cast("timestamp").alias("start"),
+        F.try_element_at(fields, F.lit(2)).try_cast("timestamp").alias("stop"),
+        F.when(value_txt != "", value_txt.try_cast("double")).alias("value"),
+        line.rlike(ROW_PATTERN).alias("well_formed"),
     )
-    value = F.when(value_given, value_txt.try_cast("double"))
-    return F.struct(start.alias("start"), stop.alias("stop"), value.alias("value"), ok.alias("ok"))
+
+
+def _row_ok(row: Column) -> Column:
+    return row["well_formed"] & row["start"].isNotNull() & row["stop"].isNotNull()
 
 
 def _parse_station_line(line: Column) -> Column:
@@ -96,6 +101,20 @@ def _tail(lines: Column, skip: int) -> Column:
     return F.slice(lines, skip + 1, F.greatest(F.size(lines) - skip, F.lit(0)))
 
 
+def spread_files(reports: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread report files over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    Parsing costs far more than reading, and a small table of large files may scan as a single
+    partition. Only then are the files hash-partitioned by name; a large scan keeps its own splits and
+    no shuffle is added.
+    """
+    spark = reports.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if reports.rdd.getNumPartitions() >= wanted:
+        return reports
+    return reports.repartition(wanted, "file_name")
+
+
 def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, prefix_len: int = 7) -> DataFrame:
     """One row per report file: ``file_name, task, n_blocks, reject_reason, blocks``.
 
@@ -119,7 +138,7 @@ def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, p
         variable = F.when(from_end >= 2, _label_of(F.try_element_at(lines, F.lit(2)), labels))
         rows = F.when(
             variable.isNotNull(),
-            F.transform(F.transform(_tail(lines, 2), lambda line: F.split(line, ",", 4)), _parse_row),
+            F.transform(_tail(lines, 2), _parse_row),
         )
         stations = F.when(from_end == 1, F.transform(_tail(lines, 1), _parse_station_line))
         return F.struct(
@@ -132,7 +151,7 @@ def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, p
             stations.alias("stations"),
         )
 
-    split_files = reports.select(
+    split_files = spread_files(reports.select("file_name", "content")).select(
         "file_name",
         task_from_file_name(F.col("file_name"), prefix_len).alias("task"),
         F.transform(F.reverse(texts), lambda b: F.split(b, "\n")).alias("_lines_from_end"),
@@ -154,7 +173,7 @@ def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, p
     bad_station = F.exists(
         "blocks", lambda b: F.coalesce(F.exists(b["stations"], lambda s: ~s["ok"]), F.lit(False))
     )
-    bad_value = F.exists("blocks", lambda b: F.coalesce(F.exists(b["rows"], lambda r: ~r["ok"]), F.lit(False)))
+    bad_value = F.exists("blocks", lambda b: F.coalesce(F.exists(b["rows"], lambda r: ~_row_ok(r)), F.lit(False)))
     reason = (
         F.when(F.col("n_blocks") < 2, F.lit(SHORT_FILE))
         .when(bad_station, F.lit(BAD_STATION_TABLE))
@@ -163,9 +182,32 @@ def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, p
     return parsed.withColumn("reject_reason", reason)
 
 
-def report_blocks(structure: DataFrame) -> DataFrame:
-    """One row per block of files with at least two blocks, with the file's ``reject_reason``."""
-    exploded = structure.where(F.col("n_blocks") >= 2).select(
+def file_index(structure: DataFrame) -> DataFrame:
+    """The parse without its measurement rows: per file, each block's role, line count, first line,
+    label, row count, first start, last stop and station rows. Small enough to checkpoint and reuse."""
+
+    def summary(b: Column) -> Column:
+        return F.struct(
+            b["from_end"].alias("from_end"),
+            b["role"].alias("role"),
+            b["n_lines"].alias("n_lines"),
+            b["first_line"].alias("first_line"),
+            b["variable"].alias("variable"),
+            F.when(b["rows"].isNotNull(), F.size(b["rows"])).cast("long").alias("n_rows"),
+            F.array_min(b["rows"]["start"]).alias("first_start"),
+            F.array_max(b["rows"]["stop"]).alias("last_stop"),
+            b["stations"].alias("stations"),
+        )
+
+    return structure.select(
+        "file_name", "task", "n_blocks", "reject_reason", F.transform("blocks", summary).alias("blocks")
+    )
+
+
+def report_blocks(index: DataFrame) -> DataFrame:
+    """One row per block of files with at least two blocks, with the file's ``reject_reason``. Works on
+    the parse (``report_structure``) and on its index (``file_index``); block fields pass through."""
+    exploded = index.where(F.col("n_blocks") >= 2).select(
         "file_name", "task", "n_blocks", "reject_reason", F.explode("blocks").alias("b")
     )
     return exploded.select(
@@ -173,13 +215,8 @@ def report_blocks(structure: DataFrame) -> DataFrame:
         "task",
         (F.col("n_blocks") - 1 - F.col("b.from_end")).cast("int").alias("block"),
         "reject_reason",
-        "b.role",
-        "b.n_lines",
-        "b.first_line",
-        "b.variable",
-        "b.rows",
-        "b.stations",
-    )
+        "b.*",
+    ).drop("from_end")
 
 
 def segment_reports(blocks: DataFrame) -> DataFrame:
@@ -208,23 +245,17 @@ def labelled_blocks(blocks: DataFrame) -> DataFrame:
     ).withColumn("name", F.col("first_line"))
 
 
-def measurement_rows(blocks: DataFrame) -> DataFrame:
-    """Rows of labelled measurement tables: ``task, block, name, variable, start, stop, value`` (UTC)."""
-    rows = labelled_blocks(blocks).select("task", "block", "name", "variable", F.explode("rows").alias("r"))
+def measurement_rows(parsed_blocks: DataFrame) -> DataFrame:
+    """Rows of labelled measurement tables: ``task, block, name, variable, start, stop, value`` (UTC).
+    ``parsed_blocks`` are the blocks of the parse itself, which carry the rows."""
+    rows = labelled_blocks(parsed_blocks).select("task", "block", "name", "variable", F.explode("rows").alias("r"))
     return rows.select("task", "block", "name", "variable", "r.start", "r.stop", "r.value")
 
 
 def block_bounds(blocks: DataFrame) -> DataFrame:
     """Per labelled block: row count, first start and last stop (null-valued rows included)."""
     return labelled_blocks(blocks).select(
-        "file_name",
-        "task",
-        "block",
-        "name",
-        "variable",
-        F.size("rows").cast("long").alias("n_rows"),
-        F.array_min(F.col("rows.start")).alias("first_start"),
-        F.array_max(F.col("rows.stop")).alias("last_stop"),
+        "file_name", "task", "block", "name", "variable", "n_rows", "first_start", "last_stop"
     )
 
 
@@ -250,9 +281,9 @@ def covered_blocks(bounds: DataFrame, payloads: DataFrame) -> DataFrame:
     return joined.withColumn("kept", ~F.coalesce(fails, F.lit(False))).drop("_has_payload", "_begin", "_end")
 
 
-def ingest_rejects(structure: DataFrame, blocks: DataFrame, coverage: DataFrame) -> DataFrame:
+def ingest_rejects(index: DataFrame, blocks: DataFrame, coverage: DataFrame) -> DataFrame:
     """File-level rejects (``block`` null) and, for other files, rejected measurement blocks."""
-    files = structure.where(F.col("reject_reason").isNotNull()).select(
+    files = index.where(F.col("reject_reason").isNotNull()).select(
         "file_name", "task", F.lit(None).cast("int").alias("block"), F.col("reject_reason").alias("reason")
     )
     unknown = blocks.where(

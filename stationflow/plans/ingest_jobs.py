@@ -29,50 +29,66 @@ from stationflow.sources.tables import (
 
 @dataclass
 class ReportTables:
-    """Every intermediate of the ingest, built lazily from the same parse."""
+    """Every intermediate of the ingest.
+
+    ``structure`` is the full parse; ``index`` is its small per-file summary, checkpointed once, from
+    which blocks, station rows, bounds, coverage, resolution and rejects derive. Only ``observations``
+    reads the full parse again.
+    """
 
     structure: DataFrame
+    index: DataFrame
     blocks: DataFrame
     listed: DataFrame
     bounds: DataFrame
     coverage: DataFrame
     resolved: DataFrame
     rejects: DataFrame
+    targets: DataFrame
     observations: DataFrame
 
 
-def build_report_tables(reports_df: DataFrame, stations: DataFrame, payloads: DataFrame, persist: bool = False) -> ReportTables:
-    """The ingest's tables over ``reports_df`` (``file_name, content``). With ``persist`` the parsed blocks
-    are kept (memory, then disk), since they feed every output."""
+def build_report_tables(reports_df: DataFrame, stations: DataFrame, payloads: DataFrame, keep_parse: bool = False) -> ReportTables:
+    """The ingest's tables over ``reports_df`` (``file_name, content``).
+
+    With ``keep_parse`` the full parse is kept (memory, then disk) for jobs that also write observations,
+    so the files are parsed once; call ``release`` when done.
+    """
     structure = reports.report_structure(reports_df)
-    blocks = reports.report_blocks(structure)
-    if persist:
-        blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    if keep_parse:
+        structure = structure.persist(StorageLevel.MEMORY_AND_DISK)
+    index = reports.file_index(structure).checkpoint(eager=True)
+    blocks = reports.report_blocks(index)
     listed = reports.station_rows(blocks)
     bounds = reports.block_bounds(blocks)
     coverage = reports.covered_blocks(bounds, payloads)
     resolved = resolve.resolve_stations(listed, stations, payloads)
-    rejects = reports.ingest_rejects(structure, blocks, coverage)
+    rejects = reports.ingest_rejects(index, blocks, coverage)
     kept = coverage.where("kept").select("task", "block", "name")
     targets = kept.join(resolved.select("task", "name", "id"), ["task", "name"], "inner").select("task", "block", "id")
-    rows = reports.labelled_blocks(blocks).select("task", "block", "variable", "rows")
+    rows = reports.labelled_blocks(reports.report_blocks(structure)).select("task", "block", "variable", "rows")
     observations = (
         rows.join(targets, ["task", "block"], "inner")
         .select("task", "variable", "id", F.explode("rows").alias("r"))
         .select("r.start", "r.stop", "r.value", "variable", "id", "task")
     )
-    return ReportTables(structure, blocks, listed, bounds, coverage, resolved, rejects, observations)
+    return ReportTables(structure, index, blocks, listed, bounds, coverage, resolved, rejects, targets, observations)
+
 
+def release(tables: ReportTables) -> None:
+    """Drop the kept parse of ``tables``."""
+    tables.structure.unpersist()
 
-def report_tables(spark: SparkSession, base: str, persist: bool = False) -> ReportTables:
+
+def report_tables(spark: SparkSession, base: str, keep_parse: bool = False) -> ReportTables:
     return build_report_tables(
-        read_report_files(spark, base), read_station_catalog(spark, base), read_task_payloads(spark, base), persist
+        read_report_files(spark, base), read_station_catalog(spark, base), read_task_payloads(spark, base), keep_parse
     )
 
 
 def refreshed_tasks(tables: ReportTables) -> DataFrame:
     """Tasks of report files not rejected whole: their stored rows are replaced."""
-    return tables.structure.where(F.col("reject_reason").isNull()).select("task").distinct()
+    return tables.index.where(F.col("reject_reason").isNull()).select("task").distinct()
 
 
 @dataclass
@@ -101,7 +117,8 @@ def run_ingest(spark: SparkSession, tables: ReportTables, store_path: str, out_p
 
 def segment_reports(spark: SparkSession, base: str) -> DataFrame:
     """Every report cut into blocks with their roles."""
-    return reports.segment_reports(report_tables(spark, base).blocks)
+    index = reports.file_index(reports.report_structure(read_report_files(spark, base)))
+    return reports.segment_reports(reports.report_blocks(index))
 
 
 def parse_station_blocks(spark: SparkSession, base: str) -> DataFrame:
@@ -111,7 +128,7 @@ def parse_station_blocks(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_measurement_blocks(spark: SparkSession, base: str) -> DataFrame:
     """Measurement tables of the reports as labelled, UTC-timed rows."""
-    return reports.measurement_rows(report_tables(spark, base).blocks)
+    return reports.measurement_rows(reports.report_blocks(reports.report_structure(read_report_files(spark, base))))
 
 
 def filter_covered_blocks(spark: SparkSession, base: str) -> DataFrame:
@@ -147,10 +164,10 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_reports(spark: SparkSession, base: str) -> DataFrame:
     """The ingest job: every report into the observation store, with rejects and resolved stations."""
-    tables = report_tables(spark, base, persist=True)
+    tables = report_tables(spark, base, keep_parse=True)
     out = scratch_path(spark, "ingest")
     result = run_ingest(spark, tables, f"{out}/observations", out)
-    tables.blocks.unpersist()
+    release(tables)
     return result.observations
 
 
@@ -165,14 +182,19 @@ def report_summary(spark: SparkSession, base: str) -> DataFrame:
     """One line per report file: blocks, station rows, ingested rows and registry status."""
     tables = report_tables(spark, base)
     files = read_report_files(spark, base).select("file_name")
-    structure = tables.structure.select(
+    structure = tables.index.select(
         "file_name",
         "task",
         "reject_reason",
         F.size(F.filter("blocks", lambda b: b["role"] == reports.MEASUREMENT)).cast("int").alias("n_measurement_blocks"),
     )
     stations = tables.listed.groupBy("task").agg(F.count(F.lit(1)).alias("n_station_rows"))
-    observed = tables.observations.groupBy("task").agg(F.count(F.lit(1)).alias("n_observations"))
+    # Each kept block yields its rows once per station id its name resolves to.
+    observed = (
+        tables.targets.join(tables.bounds.select("task", "block", "n_rows"), ["task", "block"])
+        .groupBy("task")
+        .agg(F.sum("n_rows").alias("n_observations"))
+    )
     paid = read_task_payloads(spark, base).select("task", F.lit(True).alias("has_payload"))
     ledger = read_request_ledger(spark, base).select(F.col("task_id").alias("task")).distinct().withColumn(
         "in_ledger", F.lit(True)
