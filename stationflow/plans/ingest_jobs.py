@@ -7,7 +7,7 @@ final attachment of station ids to the kept blocks, which is the only shuffle of
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -64,15 +64,28 @@ def build_report_tables(reports_df: DataFrame, stations: DataFrame, payloads: Da
     coverage = reports.covered_blocks(bounds, payloads)
     resolved = resolve.resolve_stations(listed, stations, payloads)
     rejects = reports.ingest_rejects(index, blocks, coverage)
-    kept = coverage.where("kept").select("task", "block", "name")
+    return with_resolution(ReportTables(structure, index, blocks, listed, bounds, coverage, resolved, rejects, None, None))
+
+
+def with_resolution(tables: ReportTables, resolved: DataFrame | None = None) -> ReportTables:
+    """``tables`` with ``targets`` (the ``task, block, id`` each kept block is stored under) and
+    ``observations`` derived from ``resolved`` (by default the tables' own resolution)."""
+    resolved = tables.resolved if resolved is None else resolved
+    kept = tables.coverage.where("kept").select("task", "block", "name")
     targets = kept.join(resolved.select("task", "name", "id"), ["task", "name"], "inner").select("task", "block", "id")
-    rows = reports.labelled_blocks(reports.report_blocks(structure)).select("task", "block", "variable", "rows")
+    rows = reports.labelled_blocks(reports.report_blocks(tables.structure)).select("task", "block", "variable", "rows")
     observations = (
         rows.join(targets, ["task", "block"], "inner")
         .select("task", "variable", "id", F.explode("rows").alias("r"))
         .select("r.start", "r.stop", "r.value", "variable", "id", "task")
     )
-    return ReportTables(structure, index, blocks, listed, bounds, coverage, resolved, rejects, targets, observations)
+    return replace(tables, resolved=resolved, targets=targets, observations=observations)
+
+
+def tasks_with_rows(tables: ReportTables) -> DataFrame:
+    """Tasks whose kept blocks hold at least one row, from the block index alone."""
+    filled = tables.bounds.where(F.col("n_rows") > 0).select("task", "block")
+    return tables.targets.join(filled, ["task", "block"]).select("task").distinct()
 
 
 def release(tables: ReportTables) -> None:
@@ -106,7 +119,8 @@ def run_ingest(spark: SparkSession, tables: ReportTables, store_path: str, out_p
     tables.rejects.write.mode("errorifexists").parquet(f"{out_path}/rejects")
     tables.resolved.write.mode("errorifexists").parquet(f"{out_path}/resolved")
     resolve.duplicate_name_tasks(tables.listed).write.mode("errorifexists").parquet(f"{out_path}/repeated_names")
-    write_task_partitions(spark, tables.observations, refreshed_tasks(tables), store_path)
+    tables = with_resolution(tables, spark.read.parquet(f"{out_path}/resolved"))
+    write_task_partitions(spark, tables.observations, refreshed_tasks(tables), store_path, tasks_with_rows(tables))
     return IngestOutput(
         observations=read_store(spark, store_path),
         rejects=spark.read.schema(schemas.INGEST_REJECTS).parquet(f"{out_path}/rejects"),
