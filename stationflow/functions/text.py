@@ -32,3 +32,9 @@ def task_from_file_name(file_name: Column, prefix_len: int = 7) -> Column:
     characters ('report-abc.csv' gives 'abc', 'report-abc (1).csv' gives 'abc (1)')."""
     stem = F.regexp_replace(file_name, r"\.csv$", "")
     return F.substring(stem, prefix_len + 1, 1 << 30)
+
+
+def decoded_file_name(uri_name: Column) -> Column:
+    """A file name as Spark's scan metadata gives it (percent-encoded) back as written on disk; a literal
+    '+' stays a '+'."""
+    return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions.text import decoded_file_name
+
 from stationflow import schemas
 
 
@@ -17,7 +19,7 @@ def read_report_dir(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
     modification time)."""
     raw = spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
     return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("content"),
     )
