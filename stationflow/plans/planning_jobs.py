@@ -17,6 +17,7 @@ from stationflow.operators import batching, planning
 from stationflow.operators import ledger as led
 from stationflow.plans.catalog_jobs import joined_catalog
 from stationflow.plans.registry_jobs import extract_task_ids
+from stationflow.session import scratch_path
 from stationflow.sources.tables import read_request_ledger
 
 
@@ -98,6 +99,16 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
     manifest.write.mode("errorifexists").json(path)
 
 
+def run_request_plan(spark: SparkSession, base: str, plan: ExtractPlan, out_path: str | None = None) -> DataFrame:
+    """The planning job: write the manifest (JSON lines) and the oversized items (Parquet) below
+    ``out_path`` (a new folder under the checkpoint root by default) and return the manifest."""
+    out = out_path or scratch_path(spark, "request-plan")
+    result = request_plan(spark, base, plan)
+    write_manifest(result.manifest, f"{out}/manifest")
+    result.oversized.write.mode("errorifexists").parquet(f"{out}/oversized")
+    return result.manifest
+
+
 def plan_extract_queue(
     spark: SparkSession,
     base: str,
@@ -132,17 +143,17 @@ def pack_request_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def build_request_manifest(spark: SparkSession, base: str) -> DataFrame:
     """One ready-to-submit payload row per batch of the daily-temperature extract."""
-    return request_plan(spark, base, DAILY_TEMPERATURE).manifest
+    return run_request_plan(spark, base, DAILY_TEMPERATURE)
 
 
 def hourly_request_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Hourly temperature extremes in two-year sections, resumed against the ledger and packed."""
-    return request_plan(spark, base, HOURLY_TEMPERATURE).manifest
+    return run_request_plan(spark, base, HOURLY_TEMPERATURE)
 
 
 def precipitation_request_manifest(spark: SparkSession, base: str) -> DataFrame:
     """The example extract: daily accumulated precipitation 1989-2021, packed into request batches."""
-    return request_plan(spark, base, DAILY_PRECIPITATION).manifest
+    return run_request_plan(spark, base, DAILY_PRECIPITATION)
 
 
 def request_progress(spark: SparkSession, base: str) -> DataFrame:
