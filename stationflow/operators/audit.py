@@ -6,7 +6,7 @@ of the rows (quarter-hour series asked for repeatedly) does not gather in one ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OBSERVATION_COLUMNS = ("start", "stop", "value", "variable", "id", "task")
@@ -99,3 +99,44 @@ def distinct_stations(resolved: DataFrame) -> DataFrame:
         "_first.ident",
         "_first.task",
     )
+
+
+# Bucket length for gap detection: the time axis is cut into buckets so that one busy station's rows
+# are ordered in many small window partitions instead of one.
+GAP_BUCKET_SECONDS = 30 * 86400
+
+
+def store_gaps(obs: DataFrame, bucket_seconds: int = GAP_BUCKET_SECONDS) -> DataFrame:
+    """Time ranges inside each ``(id, variable)``'s stored span that no stored row covers.
+
+    Rows are taken in ``(start, stop)`` order; a gap runs from the latest ``stop`` seen so far to a row's
+    ``start`` when that start is later. Rows with null values count as covered: the service delivered them.
+    The running maximum is computed per time bucket and carried in from earlier buckets through a small
+    per-bucket summary, which gives exactly the global result without ordering a whole station in one task.
+    """
+    rows = obs.select("id", "variable", "start", "stop").withColumn(
+        "_bucket", F.floor(F.unix_seconds("start") / F.lit(bucket_seconds))
+    )
+    per_bucket = rows.groupBy("id", "variable", "_bucket").agg(F.max("stop").alias("_bucket_stop"))
+    carry = per_bucket.select(
+        "id",
+        "variable",
+        "_bucket",
+        F.max("_bucket_stop")
+        .over(Window.partitionBy("id", "variable").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
+    )
+    within = Window.partitionBy("id", "variable", "_bucket").orderBy("start", "stop").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    covered = rows.join(carry, ["id", "variable", "_bucket"]).withColumn(
+        "_covered_to", F.greatest(F.col("_carry"), F.max("stop").over(within))
+    )
+    gaps = covered.where(F.col("start") > F.col("_covered_to"))
+    return gaps.select(
+        "id",
+        "variable",
+        F.col("_covered_to").alias("gap_start"),
+        F.col("start").alias("gap_end"),
+        (F.unix_seconds("start") - F.unix_seconds("_covered_to")).alias("gap_seconds"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.codes import MAXIMUM, MINIMUM, decode_code
 from stationflow.functions.dates import leading_date
+from stationflow.functions.text import fold_name
 
 STATION_COLUMNS = ("id", "name", "network", "lon", "lat", "height", "ident")
 DECODED_COLUMNS = ("v", "begin", "end", "agg_code", "agg_period", "L1", "L2", "L3", "L4", "variable")
@@ -130,3 +131,22 @@ def catalogue_rejects(stations: DataFrame, series: DataFrame) -> DataFrame:
         "reason", F.lit("unknown_station")
     )
     return bad_code.unionByName(unknown)
+
+
+def station_name_collisions(stations: DataFrame) -> DataFrame:
+    """Folded names (lower case, Unicode white space stripped) shared by stations whose exact names differ.
+
+    Packing compares folded names, so such stations never share a request, while ingest compares exact
+    names. One row per folded name with more than one exact spelling; null names are left out.
+    """
+    named = stations.where(F.col("name").isNotNull()).withColumn("folded", fold_name(F.col("name")))
+    return (
+        named.groupBy("folded")
+        .agg(
+            F.count(F.lit(1)).alias("n_stations"),
+            F.count_distinct("name").alias("n_spellings"),
+            F.array_sort(F.collect_set("name")).alias("names"),
+            F.array_sort(F.collect_list("id")).alias("ids"),
+        )
+        .where(F.col("n_spellings") > 1)
+    )

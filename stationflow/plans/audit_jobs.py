@@ -26,3 +26,8 @@ def store_coverage(spark: SparkSession, base: str) -> DataFrame:
 def estimate_vs_received(spark: SparkSession, base: str) -> DataFrame:
     """Estimated lines of each request against the observations stored for its task."""
     return audit.estimate_vs_received(read_request_ledger(spark, base), read_observations(spark, base))
+
+
+def store_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Uncovered time ranges inside each station and variable's stored span."""
+    return audit.store_gaps(read_observations(spark, base))

@@ -45,3 +45,8 @@ def ambiguous_station_names(spark: SparkSession, base: str) -> DataFrame:
 def catalogue_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Series rows that planning drops: undecodable codes and uncatalogued stations."""
     return cat.catalogue_rejects(read_station_catalog(spark, base), read_series_catalog(spark, base))
+
+
+def station_name_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue names that fold to the same key while spelled differently."""
+    return cat.station_name_collisions(read_station_catalog(spark, base))

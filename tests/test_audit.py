@@ -33,3 +33,31 @@ def test_stations_with_data_and_coverage(spark):
     cov = {(r["id"], r["variable"]): tuple(r)[2:] for r in audit.store_coverage(obs(spark)).collect()}
     assert cov[("S1", "T_MIN")] == (T(2020, 1, 1), T(2020, 1, 3), 4, 3, 2)
     assert cov[("S2", "T_MAX")][2:] == (1, 0, 1)
+
+
+def brute_force_gaps(rows):
+    out = []
+    for key in {(r[4], r[3]) for r in rows}:
+        spans = sorted((r[0], r[1]) for r in rows if (r[4], r[3]) == key)
+        reach = None
+        for start, stop in spans:
+            if reach is not None and start > reach:
+                out.append((key[0], key[1], reach, start))
+            reach = stop if reach is None else max(reach, stop)
+    return sorted(out)
+
+
+def test_store_gaps_match_a_global_scan(spark):
+    hour = dt.timedelta(hours=1)
+    base = T(2020, 1, 1)
+    rows = []
+    # One long interval crossing several buckets hides the gaps inside it; others leave gaps.
+    for s, e in [(0, 2), (3, 4), (1, 30), (31, 32), (32, 33), (40, 41), (40, 45), (50, 51), (50, 51)]:
+        rows.append((base + s * hour, base + e * hour, None if s % 2 else 1.0, "T_MIN", "S1", "a"))
+    rows.append((base, base + hour, 2.0, "T_MAX", "S1", "a"))
+    rows.append((base + 5 * hour, base + 6 * hour, 2.0, "T_MAX", "S1", "b"))
+    df = spark.createDataFrame(rows, schemas.OBSERVATIONS)
+    for bucket in (3600, 4 * 3600, 30 * 86400):
+        got = sorted((r["id"], r["variable"], r["gap_start"], r["gap_end"]) for r in audit.store_gaps(df, bucket).collect())
+        assert got == brute_force_gaps(rows)
+    assert any(r["gap_seconds"] == 7 * 3600 for r in audit.store_gaps(df, 3600).collect())
