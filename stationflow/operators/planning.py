@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow import schemas
 from stationflow.functions.dates import expected_lines
 from stationflow.operators.catalog import filter_active, select_series
 from stationflow.operators.ranking import rank_by
@@ -150,6 +149,3 @@ def fitting(queue: DataFrame, max_lines: int = DEFAULT_MAX_LINES) -> DataFrame:
     """Items that can enter a batch (``count <= max_lines``)."""
     return queue.where(F.col("count") <= F.lit(int(max_lines)))
 
-
-def empty_queue(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.QUEUE)

@@ -19,7 +19,6 @@ from stationflow.plans.catalog_jobs import decoded_series
 from stationflow.session import scratch_path
 from stationflow.sinks.store import read_store, write_task_partitions
 from stationflow.sources.tables import (
-    read_observations,
     read_report_files,
     read_request_ledger,
     read_station_catalog,
@@ -289,6 +288,3 @@ def inspect_task_stations(spark: SparkSession, base: str) -> DataFrame:
     """Each task's resolved stations with every catalogue series they offer."""
     return audit.inspect_task_stations(report_tables(spark, base).resolved, decoded_series(spark, base))
 
-
-def stored_observations(spark: SparkSession, base: str) -> DataFrame:
-    return read_observations(spark, base)
