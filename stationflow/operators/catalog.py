@@ -46,6 +46,15 @@ def filter_active(catalog: DataFrame, from_date, to_date) -> DataFrame:
     )
 
 
+def series_selector(spark, variables, agg_codes, agg_period: int) -> DataFrame:
+    """The selection as a table: every variable with every code, and one period. Scalars count as
+    one-item lists."""
+    variables = [variables] if isinstance(variables, str) else list(variables)
+    agg_codes = [agg_codes] if isinstance(agg_codes, int) else [int(c) for c in agg_codes]
+    rows = [(v, c, int(agg_period)) for v in variables for c in agg_codes]
+    return spark.createDataFrame(rows, "variable string, agg_code int, agg_period int")
+
+
 def select_series(catalog: DataFrame, variables, agg_codes, agg_period: int) -> DataFrame:
     """Series whose variable, aggregation code and period are selected.
 
@@ -61,6 +70,11 @@ def select_series(catalog: DataFrame, variables, agg_codes, agg_period: int) ->
     )
 
 
+def filter_extremes(decoded: DataFrame, variable: str) -> DataFrame:
+    """Maximum and minimum series (codes 2 and 3) of one variable."""
+    return decoded.where((F.col("variable") == variable) & F.col("agg_code").isin(MAXIMUM, MINIMUM))
+
+
 def coarsest_extremes(decoded: DataFrame, variable: str) -> DataFrame:
     """For each ``(station, agg_code)`` among maxima and minima of ``variable``, the series with the largest
     period; ties go to the smallest ``v``, then ``begin``, then ``end``.
@@ -68,7 +82,7 @@ def coarsest_extremes(decoded: DataFrame, variable: str) -> DataFrame:
     A grouped ``min`` over a struct whose first field is the negated period, so the choice is made by
     partial aggregation before the shuffle and no station's series are gathered in one task.
     """
-    picked = decoded.where((F.col("variable") == variable) & F.col("agg_code").isin(MAXIMUM, MINIMUM))
+    picked = filter_extremes(decoded, variable)
     best = F.min(
         F.struct(
             F.coalesce(-F.col("agg_period").cast("long"), F.lit(1 << 62)).alias("neg_period"),

@@ -95,6 +95,26 @@ def cut_into_sections(catalog: DataFrame, from_date, to_date, max_days: int) ->
     )
 
 
+def clip_intervals(cut: DataFrame) -> DataFrame:
+    """Clip each row's availability to its section: ``from = max(begin, section from)``,
+    ``to = min(end, section to)``."""
+    return cut.withColumn("from", F.greatest("begin", "_sec_from")).withColumn("to", F.least("end", "_sec_to"))
+
+
+def estimate_rows(clipped: DataFrame) -> DataFrame:
+    """The eight queue columns, with ``count = ((to - from) days + 1) * 86400 // agg_period``."""
+    return clipped.select(
+        "name",
+        "id",
+        "v",
+        "from",
+        "to",
+        expected_lines(F.col("from"), F.col("to"), F.lit(1), F.col("agg_period")).alias("count"),
+        F.col("timeline_section").cast("int"),
+        F.col("agg_period").cast("int"),
+    )
+
+
 def plan_queue(
     catalog: DataFrame,
     variables,
@@ -108,18 +128,7 @@ def plan_queue(
     ``count = ((to - from) days + 1) * 86400 // agg_period``. Repeated catalogue rows stay repeated."""
     start, stop, n = check_grid(from_date, to_date, max_days)
     picked = filter_active(select_series(catalog, variables, agg_codes, agg_period), start, stop)
-    cut = cut_into_sections(picked, start, stop, n)
-    clipped = cut.withColumn("from", F.greatest("begin", "_sec_from")).withColumn("to", F.least("end", "_sec_to"))
-    return clipped.select(
-        "name",
-        "id",
-        "v",
-        "from",
-        "to",
-        expected_lines(F.col("from"), F.col("to"), F.lit(1), F.col("agg_period")).alias("count"),
-        F.col("timeline_section").cast("int"),
-        F.col("agg_period").cast("int"),
-    )
+    return estimate_rows(clip_intervals(cut_into_sections(picked, start, stop, n)))
 
 
 def pending(queue: DataFrame, valid_ledger: DataFrame, resume: bool = True) -> DataFrame:

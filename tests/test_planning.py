@@ -119,3 +119,18 @@ def test_resume_and_order(spark):
     assert [(r["rank"], r["count"]) for r in ranked] == [(1, 7), (2, 5)]
     assert planning.oversized(queue, 6).count() == 1 and planning.fitting(queue, 6).count() == 1
     assert queue.where(F.col("count") == 6).count() == 0
+
+
+def test_selector_table_and_filter_agree(spark):
+    rows = [
+        ("A", "2,0,86400/103,2000,-,-/B12101", "2020-01-05T00:00:00", "2020-01-15T00:00:00"),
+        ("A", "3,0,86400/103,2000,-,-/B12101", "2020-01-05T00:00:00", "2020-01-15T00:00:00"),
+        ("A", "1,0,86400/1,-,-,-/B13011", "2020-01-05T00:00:00", "2020-01-15T00:00:00"),
+        ("A", "2,0,3600/103,2000,-,-/B12101", "2020-01-05T00:00:00", "2020-01-15T00:00:00"),
+    ]
+    cat = catalog_frame(spark, rows)
+    selector = catalog.series_selector(spark, "B12101", [2, 3], 86400)
+    by_join = cat.join(selector, ["variable", "agg_code", "agg_period"], "left_semi")
+    by_filter = catalog.select_series(cat, ["B12101"], (2, 3), 86400)
+    assert sorted(r["v"] for r in by_join.collect()) == sorted(r["v"] for r in by_filter.collect())
+    assert by_filter.count() == 2 and selector.count() == 2
