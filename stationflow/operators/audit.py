@@ -114,7 +114,9 @@ def store_gaps(obs: DataFrame, bucket_seconds: int = GAP_BUCKET_SECONDS) -> Data
     The running maximum is computed per time bucket and carried in from earlier buckets through a small
     per-bucket summary, which gives exactly the global result without ordering a whole station in one task.
     """
-    rows = obs.select("id", "variable", "start", "stop").withColumn(
+    # Gaps depend only on the distinct intervals; dropping copies first (map-side) keeps repeated rows of
+    # one interval from piling into one window partition.
+    rows = obs.select("id", "variable", "start", "stop").distinct().withColumn(
         "_bucket", F.floor(F.unix_seconds("start") / F.lit(bucket_seconds))
     )
     per_bucket = rows.groupBy("id", "variable", "_bucket").agg(F.max("stop").alias("_bucket_stop"))
