@@ -24,20 +24,23 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and staged tables, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and staged tables, from ``spark.checkpoint.dir``.
+
+    The folder is also registered with the SparkContext when it has none yet (the setting may have been
+    made after the context started), so ``DataFrame.checkpoint`` writes there.
+    """
+    context = spark.sparkContext
+    jdir = context._jsc.sc().getCheckpointDir()
+    registered = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or registered
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-    root = tempfile.mkdtemp(prefix="stationflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+        root = tempfile.mkdtemp(prefix="stationflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not registered:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
