@@ -37,7 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="stationflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not registered:
         context.setCheckpointDir(root)
     return root.rstrip("/")
