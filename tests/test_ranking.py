@@ -23,3 +23,9 @@ def test_ties_take_consecutive_ranks(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (1,)], "k int").repartition(3)
     ranks = sorted((r["k"], r["rank"]) for r in rank_by(df, [F.col("k")]).collect())
     assert ranks == [(1, 1), (1, 2), (1, 3), (2, 4)]
+
+
+def test_empty_input_ranks_to_empty(spark):
+    df = spark.createDataFrame([], "k int")
+    out = rank_by(df, [F.col("k")])
+    assert out.count() == 0 and out.columns == ["k", "rank"]
