@@ -2,7 +2,7 @@
 
     python -m stationflow plan   --tables T --out O [--extract daily-temperature|hourly-temperature|daily-precipitation]
     python -m stationflow ingest --tables T --store S --out O
-    python -m stationflow stream --tables T --landing L --store S --out O [--continuous]
+    python -m stationflow stream --tables T --landing L --store S --out O [--continuous] [--files-per-batch N]
     python -m stationflow query  NAME --tables T --out O
 
 On a cluster, ship the package with ``spark-submit --py-files stationflow.zip stationflow/__main__.py ...``.
@@ -61,6 +61,7 @@ def main(argv=None) -> None:
     stream.add_argument("--store", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--continuous", action="store_true")
+    stream.add_argument("--files-per-batch", type=int, default=32)
     query = sub.add_parser("query")
     query.add_argument("name")
     query.add_argument("--tables", required=True)
@@ -90,6 +91,7 @@ def main(argv=None) -> None:
             f"{args.out}/resolved",
             f"{args.out}/checkpoint",
             available_now=not args.continuous,
+            files_per_batch=args.files_per_batch,
         ).awaitTermination()
     else:
         find_job(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
