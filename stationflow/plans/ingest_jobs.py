@@ -240,9 +240,15 @@ def export_distinct_stations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_station_csv(stations: DataFrame, path: str) -> None:
-    """One CSV file with a header; values are neither trimmed nor backslash-escaped."""
+    """One CSV file with a header; values are neither trimmed nor backslash-escaped.
+
+    The list holds at most one row per catalogue station. ``repartition(1)`` (not ``coalesce(1)``) keeps
+    the aggregation that makes it distinct spread over the cluster; only the finished list meets in the
+    single writing task.
+    """
     (
-        stations.coalesce(1)
+        stations.repartition(1)
+        .sortWithinPartitions("id")
         .write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
