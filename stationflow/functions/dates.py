@@ -11,6 +11,8 @@ PAYLOAD_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 # Report rows carry local times with their offset, e.g. 2020-01-01 00:00:00+01:00.
 REPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
 REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
+# Payload text as 'YYYY-MM-DDTHH:MM:SSZ', capturing year, month, day, hour, minute and second.
+PAYLOAD_TIME_PARTS = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
 
 
 def leading_date(text: Column) -> Column:
@@ -48,3 +50,10 @@ def utc_date(ts: Column) -> Column:
 def utc_text(ts: Column) -> Column:
     """An instant as 'YYYY-MM-DDTHH:MM:SSZ' in UTC."""
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), PAYLOAD_TIME_FORMAT)
+
+
+def local_clock_instant(text: Column, zone: str) -> Column:
+    """Payload-style text 'YYYY-MM-DDTHH:MM:SSZ' written from a wall clock in ``zone`` despite its 'Z',
+    as the instant it names. Null for text of another shape or an impossible date."""
+    parts = [F.regexp_extract(text, PAYLOAD_TIME_PARTS, i).try_cast("int") for i in range(1, 7)]
+    return F.try_make_timestamp(*parts, timezone=F.lit(zone))

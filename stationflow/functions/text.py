@@ -38,3 +38,8 @@ def decoded_file_name(uri_name: Column) -> Column:
     """A file name as Spark's scan metadata gives it (percent-encoded) back as written on disk; a literal
     '+' stays a '+'."""
     return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))
+
+
+def requested_task(task: Column) -> Column:
+    """The task a report answers: a re-download's task ('abc (1)') without its ' (n)' suffix."""
+    return F.regexp_replace(task, r" \(\d+\)$", "")

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationflow.functions.dates import local_clock_instant
+from stationflow.functions.text import requested_task, task_from_file_name
+
 OBSERVATION_COLUMNS = ("start", "stop", "value", "variable", "id", "task")
 OBSERVATION_KEY = ("id", "start", "variable")
 
@@ -142,3 +145,27 @@ def store_gaps(obs: DataFrame, bucket_seconds: int = GAP_BUCKET_SECONDS) -> Data
         F.col("start").alias("gap_end"),
         (F.unix_seconds("start") - F.unix_seconds("_covered_to")).alias("gap_seconds"),
     )
+
+
+def report_delays(files: DataFrame, payloads: DataFrame, clock_zone: str, late_after_hours: float) -> DataFrame:
+    """Every report file with the request it answers and how long it took to land.
+
+    ``requested_at`` is the payload's ``request_time`` read as a wall clock in ``clock_zone``; a re-download
+    answers the request of its base task. Files whose request has no payload keep null times. A file is
+    ``late`` when its delay exceeds ``late_after_hours``. Only ``file_name`` and ``landed_at`` are read from
+    the files, and payloads meet the files after a partial aggregate to one row per task.
+    """
+    requests = payloads.groupBy(F.col("task").alias("_request")).agg(
+        F.max(local_clock_instant(F.col("request_time"), clock_zone)).alias("requested_at")
+    )
+    named = files.select("file_name", task_from_file_name(F.col("file_name")).alias("task"), "landed_at")
+    joined = named.withColumn("_request", requested_task(F.col("task"))).join(requests, "_request", "left")
+    delay = (F.unix_micros("landed_at") - F.unix_micros("requested_at")) / F.lit(3_600_000_000)
+    return joined.select(
+        "file_name",
+        "task",
+        "requested_at",
+        "landed_at",
+        delay.alias("delay_hours"),
+        (delay > F.lit(late_after_hours)).alias("late"),
+    )

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import audit
-from stationflow.sources.tables import read_observations, read_request_ledger
+from stationflow.sources.tables import read_observations, read_report_files, read_request_ledger, read_task_payloads
+
+# The requesting tool stamps payloads with its local clock; the service and its users keep Italian time.
+REQUEST_CLOCK_ZONE = "Europe/Rome"
+# A report landing more than a week after its request counts as late.
+LATE_AFTER_HOURS = 7 * 24
 
 
 def duplicate_observations(spark: SparkSession, base: str) -> DataFrame:
@@ -31,3 +36,11 @@ def estimate_vs_received(spark: SparkSession, base: str) -> DataFrame:
 def store_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Uncovered time ranges inside each station and variable's stored span."""
     return audit.store_gaps(read_observations(spark, base))
+
+
+def late_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Each report file's delay after its request, flagging files that landed more than a week later, to
+    tune when a missing report is requested again."""
+    return audit.report_delays(
+        read_report_files(spark, base), read_task_payloads(spark, base), REQUEST_CLOCK_ZONE, LATE_AFTER_HOURS
+    )

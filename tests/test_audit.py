@@ -61,3 +61,45 @@ def test_store_gaps_match_a_global_scan(spark):
         got = sorted((r["id"], r["variable"], r["gap_start"], r["gap_end"]) for r in audit.store_gaps(df, bucket).collect())
         assert got == brute_force_gaps(rows)
     assert any(r["gap_seconds"] == 7 * 3600 for r in audit.store_gaps(df, 3600).collect())
+
+
+def test_report_delays_read_the_request_clock_as_local_time(spark):
+    utc = dt.timezone.utc
+    # Made-up files and payloads: a winter and a summer request, a re-download, a task without payload,
+    # a payload stored twice with different times, and a payload time that is not a time.
+    files = spark.createDataFrame(
+        [
+            ("report-w.csv", T(2025, 1, 10, 12, 0, tzinfo=utc), ""),
+            ("report-s.csv", T(2025, 7, 10, 12, 0, tzinfo=utc), ""),
+            ("report-s (1).csv", T(2025, 8, 10, 12, 0, tzinfo=utc), ""),
+            ("report-none.csv", T(2025, 3, 1, tzinfo=utc), ""),
+            ("report-twice.csv", T(2025, 3, 3, 9, 0, tzinfo=utc), ""),
+            ("report-bad.csv", T(2025, 3, 3, tzinfo=utc), ""),
+        ],
+        schemas.REPORT_FILES,
+    )
+
+    def payload(task, request_time):
+        return (task, "x@example.invalid", None, None, "v", ["1"], "csv", request_time)
+
+    payloads = spark.createDataFrame(
+        [
+            payload("w", "2025-01-10T12:00:00Z"),
+            payload("s", "2025-07-10T12:00:00Z"),
+            payload("twice", "2025-03-01T10:00:00Z"),
+            payload("twice", "2025-03-03T10:00:00Z"),
+            payload("bad", "2025-02-30T10:00:00Z"),
+        ],
+        schemas.TASK_PAYLOADS,
+    )
+    got = {r["file_name"]: r for r in audit.report_delays(files, payloads, "Europe/Rome", 7 * 24).collect()}
+    assert len(got) == 6
+    assert got["report-w.csv"]["delay_hours"] == 1.0
+    assert got["report-s.csv"]["delay_hours"] == 2.0
+    assert got["report-s (1).csv"]["task"] == "s (1)"
+    assert got["report-s (1).csv"]["delay_hours"] == 2.0 + 31 * 24
+    assert got["report-s (1).csv"]["late"] is True
+    assert got["report-w.csv"]["late"] is False
+    assert got["report-twice.csv"]["delay_hours"] == 0.0
+    for name in ("report-none.csv", "report-bad.csv"):
+        assert got[name]["requested_at"] is None and got[name]["delay_hours"] is None and got[name]["late"] is None
