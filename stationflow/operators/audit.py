@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.dates import local_clock_instant
+from stationflow.functions.dates import local_clock_instant, parse_payload_time, utc_date
 from stationflow.functions.text import requested_task, task_from_file_name
+from stationflow.operators.ledger import payload_codes
 
 OBSERVATION_COLUMNS = ("start", "stop", "value", "variable", "id", "task")
 OBSERVATION_KEY = ("id", "start", "variable")
@@ -169,3 +170,74 @@ def report_delays(files: DataFrame, payloads: DataFrame, clock_zone: str, late_a
         delay.alias("delay_hours"),
         (delay > F.lit(late_after_hours)).alias("late"),
     )
+
+
+def delivered_windows(obs: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Days each station's series has been delivered for: ``id, v, lo, hi`` (dates, both inclusive).
+
+    A request counts as delivered for a station when the store holds any row of that station under the
+    request's task; it then covers the request window for every code the payload names. The window's
+    one-hour lead-in is dropped and its end is exclusive. The store is reduced to distinct
+    ``(task, id)`` pairs by a partial aggregate before anything meets the payloads.
+    """
+    stored = obs.where(F.col("id").isNotNull()).select("task", "id").distinct()
+    windows = payloads.select(
+        "task",
+        utc_date(parse_payload_time(F.col("begin_datetime")) + F.expr("INTERVAL 1 HOUR")).alias("lo"),
+        utc_date(parse_payload_time(F.col("end_datetime")) - F.expr("INTERVAL 1 MICROSECOND")).alias("hi"),
+        F.explode(payload_codes("variable")).alias("v"),
+    )
+    return stored.join(windows, "task").select("id", "v", "lo", "hi").where(F.col("lo") <= F.col("hi"))
+
+
+def series_gaps(decoded: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Stretches of each catalogue series' availability that no delivered request covers:
+    ``id, v, gap_from, gap_to, n_days`` (dates, both inclusive).
+
+    Availability (``station, v, begin, end`` of ``decoded``, repeated or overlapping rows merged) and
+    delivered windows become +1/-1 events on the day they open and the day after they close. Running sums
+    over one window partitioned by ``(id, v)`` give the stretches that are available but not delivered,
+    and touching stretches are merged within the same partitioning. A series holds one event pair per
+    catalogue row and per delivering request, whatever the volume of stored rows.
+    """
+    available = decoded.select(F.col("station").alias("id"), "v", F.col("begin").alias("lo"), F.col("end").alias("hi"))
+    available = available.where(
+        F.col("id").isNotNull() & F.col("v").isNotNull() & (F.col("lo") <= F.col("hi"))
+    )
+
+    def events(intervals: DataFrame, available_step: int, delivered_step: int) -> DataFrame:
+        # Both events of an interval come from one pass over its source.
+        pair = F.array(
+            F.struct(F.col("lo").alias("day"), F.lit(available_step).alias("_da"), F.lit(delivered_step).alias("_dd")),
+            F.struct(
+                F.date_add("hi", 1).alias("day"), F.lit(-available_step).alias("_da"), F.lit(-delivered_step).alias("_dd")
+            ),
+        )
+        return intervals.select("id", "v", F.inline(pair))
+
+    steps = (
+        events(available, 1, 0)
+        .unionByName(events(delivered.select("id", "v", "lo", "hi"), 0, 1))
+        .groupBy("id", "v", "day")
+        .agg(F.sum("_da").alias("_da"), F.sum("_dd").alias("_dd"))
+    )
+    by_day = Window.partitionBy("id", "v").orderBy("day")
+    running = Window.partitionBy("id", "v").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = steps.select(
+        "id",
+        "v",
+        F.col("day").alias("gap_from"),
+        F.date_sub(F.lead("day").over(by_day), 1).alias("gap_to"),
+        (F.sum("_da").over(running) > 0).alias("_open"),
+        (F.sum("_dd").over(running) > 0).alias("_covered"),
+    ).where(F.col("_open") & ~F.col("_covered"))
+    # A stretch that starts the day after the previous one ends continues the same gap.
+    joined = F.coalesce(F.date_add(F.lag("gap_to").over(by_day.orderBy("gap_from")), 1) == F.col("gap_from"), F.lit(False))
+    numbered = stretches.withColumn(
+        "_gap", F.sum(F.when(joined, 0).otherwise(1)).over(running.orderBy("gap_from"))
+    )
+    return (
+        numbered.groupBy("id", "v", "_gap")
+        .agg(F.min("gap_from").alias("gap_from"), F.max("gap_to").alias("gap_to"))
+        .select("id", "v", "gap_from", "gap_to", (F.datediff("gap_to", "gap_from") + 1).cast("long").alias("n_days"))
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import audit
+from stationflow.plans.catalog_jobs import decoded_series
 from stationflow.sources.tables import read_observations, read_report_files, read_request_ledger, read_task_payloads
 
 # The requesting tool stamps payloads with its local clock; the service and its users keep Italian time.
@@ -44,3 +45,10 @@ def late_reports(spark: SparkSession, base: str) -> DataFrame:
     return audit.report_delays(
         read_report_files(spark, base), read_task_payloads(spark, base), REQUEST_CLOCK_ZONE, LATE_AFTER_HOURS
     )
+
+
+def series_gaps_vs_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """Per station and series code, the catalogue availability that no delivered request covers yet: what
+    is left to request."""
+    delivered = audit.delivered_windows(read_observations(spark, base), read_task_payloads(spark, base))
+    return audit.series_gaps(decoded_series(spark, base), delivered)

@@ -103,3 +103,56 @@ def test_report_delays_read_the_request_clock_as_local_time(spark):
     assert got["report-twice.csv"]["delay_hours"] == 0.0
     for name in ("report-none.csv", "report-bad.csv"):
         assert got[name]["requested_at"] is None and got[name]["delay_hours"] is None and got[name]["late"] is None
+
+
+def test_series_gaps_subtract_delivered_windows(spark):
+    from pyspark.sql import types as PT
+
+    d = dt.date
+    decoded = spark.createDataFrame(
+        [
+            # Two overlapping rows and an exact repeat form one availability of 1-20 January.
+            ("S1", "c1", d(2020, 1, 1), d(2020, 1, 10)),
+            ("S1", "c1", d(2020, 1, 5), d(2020, 1, 20)),
+            ("S1", "c1", d(2020, 1, 5), d(2020, 1, 20)),
+            ("S1", "c2", d(2020, 1, 1), d(2020, 1, 3)),
+            ("S2", "c1", d(2020, 1, 1), d(2020, 1, 2)),
+            ("S3", "c1", d(2020, 1, 2), d(2020, 1, 1)),
+        ],
+        "station string, v string, begin date, end date",
+    )
+    stored = spark.createDataFrame(
+        [
+            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T", "S1", "a"),
+            (T(2020, 1, 1), T(2020, 1, 2), None, "T", "S1", "b"),
+            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T", "S1", "c"),
+            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T", None, "d"),
+            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T", "S2", "e"),
+        ],
+        schemas.OBSERVATIONS,
+    )
+
+    def payload(task, begin, end, variable):
+        return (task, None, begin, end, variable, ["S1"], "csv", None)
+
+    payloads = spark.createDataFrame(
+        [
+            # Days 3-4 and the touching days 5-6, both for c1; task c spans both codes and reaches past the
+            # availability; task d's rows have no station; task e's window ends before it starts.
+            payload("a", "2020-01-02T23:00:00Z", "2020-01-05T00:00:00Z", "c1"),
+            payload("b", "2020-01-04T23:00:00Z", "2020-01-07T00:00:00Z", "c1"),
+            payload("c", "2020-01-14T23:00:00Z", "2020-01-31T00:00:00Z", '["c1","c2"]'),
+            payload("d", "2019-12-31T23:00:00Z", "2020-02-01T00:00:00Z", "c1"),
+            payload("e", "2020-01-01T23:00:00Z", "2020-01-01T00:00:00Z", "c1"),
+        ],
+        schemas.TASK_PAYLOADS,
+    )
+    delivered = audit.delivered_windows(stored, payloads)
+    got = sorted(tuple(r) for r in audit.series_gaps(decoded, delivered).collect())
+    assert got == [
+        ("S1", "c1", d(2020, 1, 1), d(2020, 1, 2), 2),
+        ("S1", "c1", d(2020, 1, 7), d(2020, 1, 14), 8),
+        ("S1", "c2", d(2020, 1, 1), d(2020, 1, 3), 3),
+        ("S2", "c1", d(2020, 1, 1), d(2020, 1, 2), 2),
+    ]
+    assert audit.series_gaps(decoded, delivered).schema["n_days"].dataType == PT.LongType()
