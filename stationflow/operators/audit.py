@@ -241,3 +241,41 @@ def series_gaps(decoded: DataFrame, delivered: DataFrame) -> DataFrame:
         .agg(F.min("gap_from").alias("gap_from"), F.max("gap_to").alias("gap_to"))
         .select("id", "v", "gap_from", "gap_to", (F.datediff("gap_to", "gap_from") + 1).cast("long").alias("n_days"))
     )
+
+
+def request_turnaround(files: DataFrame, payloads: DataFrame, ledger: DataFrame, clock_zone: str) -> DataFrame:
+    """One row per stored request: when it was made, how large it was, and when its first report landed.
+
+    ``requested_at`` reads ``request_time`` as a wall clock in ``clock_zone``; ``n_stations`` counts the
+    distinct station ids the payload names; both take the largest value over a task's stored payloads.
+    ``estimated_lines`` sums the ledger estimates of the task (exact repeated ledger rows once).
+    ``n_reports`` and ``first_landed_at`` cover every report answering the request, re-downloads included;
+    a request no report answered keeps null times and ``n_reports`` 0. Each side is aggregated to one row
+    per task before the joins.
+    """
+    requests = payloads.groupBy("task").agg(
+        F.max(local_clock_instant(F.col("request_time"), clock_zone)).alias("requested_at"),
+        F.max(F.size(F.array_distinct(F.filter("station", lambda s: s.isNotNull())))).cast("int").alias("n_stations"),
+    )
+    landed = (
+        files.select(requested_task(task_from_file_name(F.col("file_name"))).alias("task"), "landed_at")
+        .groupBy("task")
+        .agg(F.min("landed_at").alias("first_landed_at"), F.count(F.lit(1)).alias("n_reports"))
+    )
+    estimated = (
+        ledger.distinct()
+        .groupBy(F.col("task_id").alias("task"))
+        .agg(F.sum("count").cast("long").alias("estimated_lines"))
+    )
+    joined = requests.join(estimated, "task", "left").join(landed, "task", "left")
+    return joined.select(
+        "task",
+        "requested_at",
+        "n_stations",
+        "estimated_lines",
+        F.coalesce("n_reports", F.lit(0)).cast("long").alias("n_reports"),
+        "first_landed_at",
+        ((F.unix_micros("first_landed_at") - F.unix_micros("requested_at")) / F.lit(3_600_000_000)).alias(
+            "delay_hours"
+        ),
+    )

@@ -52,3 +52,14 @@ def series_gaps_vs_catalogue(spark: SparkSession, base: str) -> DataFrame:
     is left to request."""
     delivered = audit.delivered_windows(read_observations(spark, base), read_task_payloads(spark, base))
     return audit.series_gaps(decoded_series(spark, base), delivered)
+
+
+def request_turnaround_by_size(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored request's delay until its first report against its size (stations and estimated
+    lines), to choose batch sizes that the service answers quickly."""
+    return audit.request_turnaround(
+        read_report_files(spark, base),
+        read_task_payloads(spark, base),
+        read_request_ledger(spark, base),
+        REQUEST_CLOCK_ZONE,
+    )

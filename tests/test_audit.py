@@ -156,3 +156,32 @@ def test_series_gaps_subtract_delivered_windows(spark):
         ("S2", "c1", d(2020, 1, 1), d(2020, 1, 2), 2),
     ]
     assert audit.series_gaps(decoded, delivered).schema["n_days"].dataType == PT.LongType()
+
+
+def test_request_turnaround_counts_every_answering_report(spark):
+    utc = dt.timezone.utc
+    # Made-up requests: "a" names a station twice and a null, is answered twice (once as a re-download) and
+    # has one ledger row stored twice; "b" has no ledger rows and no report.
+    payloads = spark.createDataFrame(
+        [
+            ("a", None, None, None, "v", ["S1", "S1", None, "S2"], "csv", "2025-01-10T12:00:00Z"),
+            ("b", None, None, None, "v", ["S3"], "csv", "2025-07-10T12:00:00Z"),
+        ],
+        schemas.TASK_PAYLOADS,
+    )
+    files = spark.createDataFrame(
+        [
+            ("report-a (1).csv", T(2025, 1, 12, 11, 0, tzinfo=utc), ""),
+            ("report-a.csv", T(2025, 1, 10, 13, 0, tzinfo=utc), ""),
+            ("report-z.csv", T(2025, 1, 10, 13, 0, tzinfo=utc), ""),
+        ],
+        schemas.REPORT_FILES,
+    )
+    row = ("X", "S1", "v", dt.date(2020, 1, 1), dt.date(2020, 1, 2), 96, 0, 1800, "a")
+    ledger = spark.createDataFrame([row, row, row[:5] + (48,) + row[6:]], schemas.REQUEST_LEDGER)
+    got = {r["task"]: r for r in audit.request_turnaround(files, payloads, ledger, "Europe/Rome").collect()}
+    assert sorted(got) == ["a", "b"]
+    a, b = got["a"], got["b"]
+    assert (a["n_stations"], a["estimated_lines"], a["n_reports"], a["delay_hours"]) == (2, 144, 2, 2.0)
+    assert (b["n_stations"], b["estimated_lines"], b["n_reports"]) == (1, None, 0)
+    assert b["first_landed_at"] is None and b["delay_hours"] is None
