@@ -18,3 +18,29 @@ def test_plan_command_writes_manifest(spark, data_dir):
     cli.main(["plan", "--tables", f"{data_dir}/sf0.001", "--out", out, "--extract", "daily-precipitation"])
     assert spark.read.json(f"{out}/manifest").count() > 0
     spark.read.parquet(f"{out}/oversized")
+
+
+def test_stream_command_batches_files_and_matches_the_batch_ingest(spark, data_dir):
+    import os
+    from collections import Counter
+
+    from stationflow.plans.ingest_jobs import ingest_reports
+    from stationflow.sinks.store import read_store
+
+    tables = f"{data_dir}/sf0.001"
+    root = tempfile.mkdtemp(prefix="cli-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    files = spark.read.parquet(f"{tables}/report_files.parquet").orderBy("landed_at", "file_name").collect()
+    for row in files:
+        path = os.path.join(landing, row["file_name"])
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(row["content"])
+        stamp = row["landed_at"].timestamp()
+        os.utime(path, (stamp, stamp))
+    cli.main(["stream", "--tables", tables, "--landing", landing, "--store", f"{root}/obs", "--out", f"{root}/out",
+              "--files-per-batch", "2"])
+    batches = [n for n in os.listdir(f"{root}/out/checkpoint/commits") if n.isdigit()]
+    assert len(batches) == (len(files) + 1) // 2
+    streamed = Counter(map(tuple, read_store(spark, f"{root}/obs").collect()))
+    assert streamed == Counter(map(tuple, ingest_reports(spark, tables).collect()))
