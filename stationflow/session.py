@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Report jobs checkpoint a small per-file index; Spark removes this application's checkpoint files
+    # once the frames that use them are gone, so the shared folder does not fill up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
