@@ -1,4 +1,5 @@
-"""Whole-table properties: partition counts do not change results; invalidating a task restores its items."""
+"""Properties: partition counts do not change results; invalidating a task restores its items; series gaps
+equal a day-by-day set difference."""
 
 from __future__ import annotations
 
@@ -55,3 +56,49 @@ def test_invalidating_a_task_restores_exactly_its_items(spark, data_dir):
     )
     assert rows(restored.select(*sorted(restored.columns))) == rows(expected.select(*sorted(expected.columns)))
     assert restored.count() > 0
+
+
+def test_series_gaps_equal_a_day_by_day_difference(spark):
+    import datetime as dt
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from stationflow.operators import audit
+
+    day0 = dt.date(2020, 1, 1)
+    interval = st.tuples(st.integers(0, 40), st.integers(-2, 15))
+    case = st.tuples(st.lists(interval, max_size=4), st.lists(interval, max_size=4))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(case, min_size=1, max_size=40))
+    def check(cases):
+        def rows(kind):
+            return [
+                (f"S{i}", "c", day0 + dt.timedelta(lo), day0 + dt.timedelta(lo + length))
+                for i, c in enumerate(cases)
+                for lo, length in c[kind]
+            ]
+
+        schema = "station string, v string, begin date, end date"
+        decoded = spark.createDataFrame(rows(0), schema)
+        delivered = spark.createDataFrame(rows(1), schema).withColumnsRenamed(
+            {"station": "id", "begin": "lo", "end": "hi"}
+        ).where("lo <= hi")
+        got = sorted(tuple(r) for r in audit.series_gaps(decoded, delivered).collect())
+
+        expected = []
+        for i, (available, covered) in enumerate(cases):
+            days = {lo + k for lo, n in available for k in range(n + 1)}
+            days -= {lo + k for lo, n in covered for k in range(n + 1)}
+            run = []
+            for d in sorted(days) + [None]:
+                if run and (d is None or d != run[-1] + 1):
+                    first, last = day0 + dt.timedelta(run[0]), day0 + dt.timedelta(run[-1])
+                    expected.append((f"S{i}", "c", first, last, len(run)))
+                    run = []
+                if d is not None:
+                    run.append(d)
+        assert got == sorted(expected)
+
+    check()
