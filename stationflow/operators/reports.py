@@ -51,6 +51,7 @@ STATION_CSV_OPTIONS = {
 MEASUREMENT, STATIONS, FOOTER = "measurement", "stations", "footer"
 SHORT_FILE, BAD_STATION_TABLE, BAD_VALUE = "short_file", "bad_station_table", "bad_value"
 UNKNOWN_HEADER, PERIOD_NOT_COVERED = "unknown_header", "period_not_covered"
+UNRESOLVED_NAME = "unresolved_name"
 
 
 def _label_pattern(labels: dict[str, str]) -> str:
@@ -293,3 +294,54 @@ def ingest_rejects(index: DataFrame, blocks: DataFrame, coverage: DataFrame) ->
         "file_name", "task", "block", F.lit(PERIOD_NOT_COVERED).alias("reason")
     )
     return files.unionByName(unknown).unionByName(uncovered)
+
+
+
+def lost_rows(index: DataFrame, blocks: DataFrame, coverage: DataFrame, targets: DataFrame) -> DataFrame:
+    """Measurement rows the ingest leaves out, per ``task, name, variable, reason``: ``n_blocks, n_rows``.
+
+    A block's rows are its lines after the station name and the header. Reasons: the file's own reject
+    reason (every measurement block of the file; a rejected file without any counts once with no blocks),
+    ``unknown_header``, ``period_not_covered``, and ``unresolved_name`` for kept blocks whose name resolved
+    to no catalogue station. Every measurement block of every file lands in exactly one of these or is
+    stored, so the counts tell what a re-request could recover. All inputs are per-block summaries.
+    """
+    measurement = blocks.where(F.col("role") == MEASUREMENT).select(
+        "task",
+        "block",
+        "reject_reason",
+        F.col("first_line").alias("name"),
+        "variable",
+        F.greatest(F.col("n_lines") - 2, F.lit(0)).cast("long").alias("n_rows"),
+    )
+
+    def lost(frame: DataFrame, reason: Column) -> DataFrame:
+        return frame.select("task", "name", "variable", reason.alias("reason"), F.lit(1).alias("_blocks"), "n_rows")
+
+    whole_files = lost(measurement.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"))
+    empty_files = index.where(
+        F.col("reject_reason").isNotNull() & ~F.exists("blocks", lambda b: b["role"] == MEASUREMENT)
+    ).select(
+        "task",
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("variable"),
+        F.col("reject_reason").alias("reason"),
+        F.lit(0).alias("_blocks"),
+        F.lit(0).cast("long").alias("n_rows"),
+    )
+    unknown = lost(
+        measurement.where(F.col("reject_reason").isNull() & F.col("variable").isNull()), F.lit(UNKNOWN_HEADER)
+    )
+    uncovered = lost(coverage.where(~F.col("kept")), F.lit(PERIOD_NOT_COVERED))
+    stored = targets.select("task", "block").distinct()
+    unresolved = lost(
+        coverage.where(F.col("kept")).join(stored, ["task", "block"], "left_anti"), F.lit(UNRESOLVED_NAME)
+    )
+    return (
+        whole_files.unionByName(empty_files)
+        .unionByName(unknown)
+        .unionByName(uncovered)
+        .unionByName(unresolved)
+        .groupBy("task", "name", "variable", "reason")
+        .agg(F.sum("_blocks").cast("long").alias("n_blocks"), F.sum("n_rows").cast("long").alias("n_rows"))
+    )

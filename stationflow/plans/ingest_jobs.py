@@ -175,6 +175,12 @@ def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
     return report_tables(spark, base).rejects
 
 
+def rejected_rows_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    """Measurement rows the ingest leaves out, per task, report station name, variable and reason."""
+    tables = report_tables(spark, base)
+    return reports.lost_rows(tables.index, tables.blocks, tables.coverage, tables.targets)
+
+
 def ingest_reports(spark: SparkSession, base: str) -> DataFrame:
     """The ingest job: every report into the observation store, with rejects and resolved stations."""
     tables = report_tables(spark, base, keep_parse=True)

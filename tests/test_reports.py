@@ -166,3 +166,30 @@ def test_file_level_rejects(spark):
     }
     assert {r["task"] for r in t.observations.collect()} == {"ok (1)"}
     assert {r["task"] for r in t.listed.collect()} == {"ok (1)"}
+
+
+def test_lost_rows_account_for_every_measurement_line(spark):
+    # Variants of the made-up report: a malformed value rejects the whole file, a block named after a
+    # station the table does not list, an unknown header, and a short file.
+    files = [
+        ("report-ok.csv", REPORT),
+        ("report-bad.csv", REPORT.replace("-1.5", "n.d.")),
+        ("report-unres.csv", REPORT.replace("\nBeta\nInizio", "\nDelta\nInizio")),
+        ("report-unk.csv", REPORT.replace("Temperatura massima", "Precipitazione")),
+        ("report-short.csv", "Title\n\nNessun dato\n"),
+    ]
+    t = tables(spark, files)
+    lost = R.lost_rows(t.index, t.blocks, t.coverage, t.targets)
+    got = sorted(map(tuple, lost.collect()), key=str)
+    assert got == sorted(
+        [
+            ("bad", "Alfa", "T_MIN", "bad_value", 1, 3),
+            ("bad", "Beta", "T_MAX", "bad_value", 1, 1),
+            ("unres", "Delta", "T_MAX", "unresolved_name", 1, 1),
+            ("unk", "Beta", None, "unknown_header", 1, 1),
+            ("short", None, None, "short_file", 0, 0),
+        ],
+        key=str,
+    )
+    # Four measurement files of four rows each: every line is either stored once or counted as lost.
+    assert sum(r["n_rows"] for r in lost.collect()) + t.observations.count() == 16
