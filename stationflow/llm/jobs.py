@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.decontamination import with_leaks
 from stationflow.llm.main_text import extract_main_text
-from stationflow.llm.pieces import decode, encode
+from stationflow.llm.pieces import encoded
 from stationflow.llm.quality_model import QualityModel, fit_quality
 from stationflow.llm.quality_rules import judge_quality
 from stationflow.llm.simhash import near_duplicates
@@ -125,6 +125,5 @@ def training_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text again."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode(table(spark, tables, "documents").select("doc_id", "text"), model)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decode(encoded, model).select("doc_id", "piece_ids", same.alias("round_trip"))
+    documents = table(spark, tables, "documents").select("doc_id", "text")
+    return documents.select("doc_id", encoded(F.col("text"), model).alias("pieces")).select("doc_id", "pieces.*")

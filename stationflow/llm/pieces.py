@@ -1,93 +1,131 @@
-"""SentencePiece encoding and decoding as a relational lattice.
+"""SentencePiece encoding and decoding over word lattices.
 
-Texts are split into words that no piece crosses. The substrings of each distinct word are exploded up to the length
-of the longest piece and joined to the piece table; the matches are the edges of the word's lattice. The models here
-are of the merging kind, whose answer is not the path with the best sum of scores, so the edges are folded in merge
-order instead: an edge whose two halves are whole at its turn replaces them.
+Texts are split into words that no piece crosses, and each distinct word is solved once per task: its substrings are
+looked up in the piece table for as long as a piece begins like them, and the matches are the edges of its lattice.
+The models here are of the merging kind, whose answer is not the path with the best sum of scores, so the edges are
+folded in merge order instead: an edge whose two halves are whole at its turn replaces them.
 """
 
 from __future__ import annotations
 
+import re
+from array import array
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
-WORD = f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
-#: The id of byte 0; the other 255 follow.
-FIRST_BYTE = 3
-
-
-def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
-    """The pieces of a merging model with ``id`` and ``score``; at most a few ten thousand rows."""
-    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    ids = [i for i in range(model.vocab_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-    return spark.createDataFrame([(model.id_to_piece(i), i, model.get_score(i)) for i in ids], "piece string, id int, score double")
-
-
-def words_of(text: Column) -> Column:
-    """The words of a text, its spaces written as ``▁`` and one set before it; none for null and empty texts."""
-    spaced = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(spaced, F.lit(WORD), F.lit(0))).otherwise(F.array().cast("array<string>"))
-
-
-def byte_ids(character: Column) -> Column:
-    """The ids of a character's UTF-8 bytes, for characters without a piece."""
-    digits = F.hex(F.encode(character, "UTF-8"))
-    places = F.sequence(F.lit(1), F.length(digits) - 1, F.lit(2))
-    return F.transform(places, lambda i: F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int") + FIRST_BYTE)
-
-
-def encoded_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``word`` and its ``ids`` for distinct words."""
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
-    size = F.least(F.length("word") - F.col("start") + 1, F.lit(longest))
-    spans = starts.select("word", "start", F.explode(F.sequence(F.lit(1), size)).alias("size"))
-    spans = spans.withColumn("part", F.substring(F.col("word"), F.col("start"), F.col("size")))
-    edges = spans.join(F.broadcast(pieces), F.col("part") == F.col("piece"), "left").where("id is not null or size = 1")
-    edge = F.struct(
-        (-F.col("score")).alias("rank"),
-        "start",
-        (F.col("start") + F.col("size")).alias("end"),
-        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(byte_ids(F.col("part"))).alias("ids"),
-    )
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-
-    def merge(cuts: Column, e: Column) -> Column:
-        inside = F.filter(cuts, lambda c: (c > e.start) & (c < e.end))
-        whole = F.array_contains(cuts, e.start) & F.array_contains(cuts, e.end) & (F.size(inside) == 1)
-        return F.when(whole, F.array_except(cuts, inside)).otherwise(cuts)
-
-    cuts = F.aggregate("edges", F.sequence(F.lit(1), F.length("word") + 1), merge)
-    cut = lattices.select("word", "edges", cuts.alias("cuts"))
-    spans = F.transform("cuts", lambda c, i: F.struct(c.alias("start"), F.get("cuts", i + 1).alias("end")))
-    found = F.transform(
-        F.filter(spans, lambda s: s.end.isNotNull()),
-        lambda s: F.filter("edges", lambda e: (e.start == s.start) & (e.end == s.end))[0].ids,
-    )
-    return cut.select("word", F.flatten(found).alias("ids"))
-
-
-def encode(documents: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """``documents`` with ``piece_ids``, the ids of the text's pieces; null and empty texts have none."""
-    pieces = piece_table(documents.sparkSession, model_file)
-    rows = documents.withColumn("_row", F.monotonically_increasing_id())
-    places = rows.select("_row", F.posexplode(words_of(F.col(text))).alias("at", "word"))
-    known = encoded_words(places.select("word").distinct(), pieces)
-    placed = places.join(known, "word").groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("_w"))
-    ids = F.coalesce(F.flatten("_w.ids"), F.array().cast("array<int>"))
-    return rows.join(placed, "_row", "left").withColumn("piece_ids", ids).drop("_row", "_w")
-
-
-def decode(encoded: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFrame:
-    """``encoded`` with ``decoded``, the text of its piece ids; null ids give an empty text."""
-    pieces = piece_table(encoded.sparkSession, model_file)
-    rows = encoded.withColumn("_row", F.monotonically_increasing_id())
-    given = rows.select("_row", F.posexplode(ids).alias("at", "id"))
-    code = F.lpad(F.lower(F.hex(F.col("id") - FIRST_BYTE)), 2, "0")
-    shown = F.coalesce(F.lower(F.hex(F.encode(F.translate("piece", SPACE, " "), "UTF-8"))), code)
-    named = given.join(F.broadcast(pieces), "id", "left").select("_row", F.struct("at", shown.alias("bytes")).alias("p"))
-    joined = named.groupBy("_row").agg(F.array_join(F.sort_array(F.collect_list("p"))["bytes"], "").alias("_hex"))
-    text = F.decode(F.unhex("_hex"), "UTF-8")
-    return rows.join(joined, "_row", "left").withColumn("decoded", F.coalesce(F.substr(text, F.lit(2)), F.lit(""))).drop("_row", "_hex")
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+#: Distinct words that a task remembers at most.
+REMEMBERED = 1 << 18
+
+
+class Pieces(dict):
+    """The pieces of a merging model; as a dictionary, the ids of the words met so far, as 32-bit numbers.
+
+    ``ranks`` has each piece's place in the merge order, from 1, and 0 for texts that only begin a piece.
+    """
+
+    def __init__(self, model: bytes) -> None:
+        super().__init__()
+        table = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.ids, self.ranks, self.bytes, self.shown = {}, {}, {}, []
+        for i in range(table.vocab_size()):
+            piece = table.id_to_piece(i)
+            if table.is_byte(i):
+                self.bytes[int(piece[1:-1], 16)] = i
+                self.shown.append(bytes([int(piece[1:-1], 16)]))
+            elif table.is_control(i) or table.is_unknown(i):
+                self.shown.append(b"")
+            else:
+                self.ids[piece], self.ranks[piece] = i, 1 - table.get_score(i)
+                self.shown.append(piece.replace(SPACE, " ").encode())
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+            raise ValueError("pieces of this model cross words")
+        for begun in {piece[:k] for piece in self.ids for k in range(2, len(piece))}:
+            self.ranks.setdefault(begun, 0)
+
+    def __missing__(self, word: str) -> bytes:
+        ids: list[int] = []
+        for part in self.fold(word):
+            ids += [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()]
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = found = array("i", ids).tobytes()
+        return found
+
+    def fold(self, word: str) -> list[str]:
+        """The word cut into pieces, and into single characters where it has none."""
+        size, rank, edges = len(word), self.ranks.get, []
+        for i in range(size - 1):
+            for j in range(i + 2, size + 1):
+                order = rank(word[i:j])
+                if order is None:  # no piece begins like this
+                    break
+                if order:
+                    edges.append((order, i, j))
+        edges.sort()
+        end = [*range(1, size + 1), 0]  # of the part that starts here; 0 inside a part
+        merged = True
+        while merged:
+            merged = False
+            for _, i, j in edges:
+                middle = end[i]
+                if i < middle < j and end[middle] == j:
+                    end[i], end[middle] = j, 0
+                    merged = word[1] == SPACE  # runs of spaces are pieces of equal rank and may need another turn
+        return [word[i : end[i]] for i in range(size) if end[i]]
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a text, a space set before it; none for null and empty texts."""
+        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+
+    def decode(self, ids: np.ndarray | None) -> str:
+        parts = () if ids is None else np.asarray(ids).tolist()
+        text = b"".join(map(self.shown.__getitem__, parts)).decode(errors="replace")
+        return text.removeprefix(" ")
+
+
+#: One table for a Python worker, which runs many tasks.
+pieces_of = lru_cache(maxsize=1)(Pieces)
+
+
+def read_model(model_file: str) -> bytes:
+    with open(model_file, "rb") as file:
+        return file.read()
+
+
+def encoded(text: Column, model_file: str) -> Column:
+    """A text's ``piece_ids``, as the model's own library gives them, and whether decoding them is ``lossless``.
+
+    Null and empty texts have no ids. ``model_file`` is a merging SentencePiece model that the driver can read; its
+    bytes go to the tasks.
+    """
+    model = read_model(model_file)
+
+    @F.pandas_udf(StructType([StructField("piece_ids", ArrayType(IntegerType())), StructField("lossless", BooleanType())]))
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        pieces = pieces_of(model)
+        ids = [pieces.encode(text) for text in texts]
+        same = [pieces.decode(found) == (text or "") for found, text in zip(ids, texts)]
+        return pd.DataFrame({"piece_ids": ids, "lossless": same})
+
+    return encode(text)
+
+
+def decoded(ids: Column, model_file: str) -> Column:
+    """The text of piece ids; empty for null and for no ids."""
+    model = read_model(model_file)
+
+    @F.pandas_udf(StringType())
+    def decode(arrays: pd.Series) -> pd.Series:
+        pieces = pieces_of(model)
+        return pd.Series([pieces.decode(found) for found in arrays], dtype="object")
+
+    return decode(ids)
