@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationflow.llm.decontamination import with_leaks
 from stationflow.llm.jobs import GOOD, quality_model, table, tokenizer_file
-from stationflow.llm.pieces import encode
+from stationflow.llm.pieces import encoded
 from stationflow.llm.quality_rules import judge_quality
 from stationflow.llm.simhash import near_duplicates
 from stationflow.session import scratch_path
@@ -42,7 +42,7 @@ def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their SentencePiece ids."""
-    return encode(docs, tokenizer_file("piece_bpe_32k.model"))
+    return docs.withColumn("piece_ids", encoded(F.col("text"), tokenizer_file("piece_bpe_32k.model"))["piece_ids"])
 
 
 STAGES = [
