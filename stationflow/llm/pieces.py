@@ -92,8 +92,10 @@ class Pieces(dict):
         return text.removeprefix(" ")
 
 
-#: One table for a Python worker, which runs many tasks.
-pieces_of = lru_cache(maxsize=1)(Pieces)
+@lru_cache(maxsize=1)
+def pieces_of(model: bytes) -> Pieces:
+    """One table for a Python worker, which runs many tasks."""
+    return Pieces(model)
 
 
 def read_model(model_file: str) -> bytes:
