@@ -120,25 +120,38 @@ def judge_quality(
     rows get equal verdicts; result columns replace input columns of the same names.
     """
     given = documents.columns
-    counted = with_histograms(documents, text, lang)
     few = F.broadcast(references(with_histograms(documents.select(text, lang), text, lang), lang, limits.class_guard))
-    df = with_repeats(counted.join(few, F.col(lang) == F.col("_lang"), "left"))  # a row per known language
-    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != "")
+    df = with_repeats(with_histograms(documents, text, lang))
+    lines = F.filter(
+        F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != ""
+    )
     df = df.withColumn("_lines", lines)
-    out = {
+    counts = {
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length("_rest0").cast("long"),
         "n_symbols": F.col("_classes")[CLASSES.index(SYMBOLS)].cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.col("n_repeat_words"),
-        "class_distance": F.when(F.size("_words") >= limits.class_guard, js_distance(F.col("_classes"), F.col("_class_reference"))),
-        "word_distance": F.when(F.size("_words") >= limits.word_guard, js_distance(F.col("_common"), F.col("_common_reference"))),
-    }
-    verdicts = {
-        "base_failed": (F.col("n_words") < limits.min_words)
-        | (100 * F.col("n_repeat_words") > limits.repeat_percent * F.col("n_words")),
-        "far": (F.coalesce("class_distance", F.lit(0.0)) > limits.class_distance)
-        | (F.coalesce("word_distance", F.lit(0.0)) > limits.word_distance),
     }
-    df = df.withColumns(out).withColumns({"base_failed": verdicts["base_failed"], "_far": verdicts["far"]})
-    return df.select(*[c for c in given if c not in out], *out, "base_failed", (~F.col("base_failed") & ~F.col("_far")).alias("kept"))
+    df = df.withColumns(counts).join(few, F.col(lang) == F.col("_lang"), "left")  # a row per known language
+    few_words = F.col("n_words") < limits.min_words
+    base_failed = few_words | (100 * F.col("n_repeat_words") > limits.repeat_percent * F.col("n_words"))
+
+    def distance(counted: str, reference: str, guard: int) -> Column:
+        return F.when(F.col("n_words") >= guard, js_distance(F.col(counted), F.col(reference)))
+
+    df = df.withColumns(
+        {
+            "base_failed": base_failed,
+            "class_distance": distance("_classes", "_class_reference", limits.class_guard),
+            "word_distance": distance("_common", "_common_reference", limits.word_guard),
+        }
+    )
+    # One comparison for all rules: as it needs the references, a filter on it stays above their join and does not
+    # repeat the counting below.
+    worst = F.greatest(
+        F.when(F.col("base_failed"), 2.0).otherwise(0.0),
+        F.col("class_distance") / limits.class_distance,
+        F.col("word_distance") / limits.word_distance,
+    )
+    results = [*counts, "n_repeat_words", "base_failed", "class_distance", "word_distance"]
+    return df.select(*[c for c in given if c not in (*results, "kept")], *results, (worst <= 1.0).alias("kept"))
