@@ -72,9 +72,8 @@ def main(argv=None) -> None:
     if args.command == "plan":
         planning_jobs.run_request_plan(spark, args.tables, EXTRACTS[args.extract], args.out)
     elif args.command == "ingest":
-        tables = ingest_jobs.report_tables(spark, args.tables, keep_parse=True)
+        tables = ingest_jobs.report_tables(spark, args.tables)
         ingest_jobs.run_ingest(spark, tables, args.store, args.out)
-        ingest_jobs.release(tables)
     elif args.command == "stream":
         from stationflow.sources.tables import read_station_catalog, read_task_payloads
         from stationflow.streaming.ingest import start_report_ingest

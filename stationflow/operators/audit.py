@@ -6,10 +6,11 @@ of the rows (quarter-hour series asked for repeatedly) does not gather in one ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.dates import local_clock_instant, parse_payload_time, utc_date
+from stationflow.functions.codes import MAXIMUM, MINIMUM, decode_code
 from stationflow.functions.text import requested_task, task_from_file_name
 from stationflow.operators.ledger import payload_codes
 
@@ -33,11 +34,17 @@ def duplicate_observations(obs: DataFrame) -> DataFrame:
 
 
 def stations_with_data(obs: DataFrame) -> DataFrame:
-    """One example row per station with a non-null value: the first by start, variable, task, stop, value."""
+    """One example row per station with a non-null value: the first by start, variable, task, stop, value.
+
+    The first start per station is a plain minimum, which is hashed and not sorted; only the rows at it are
+    compared further.
+    """
+    real = obs.where(F.col("value").isNotNull())
+    starts = real.groupBy(F.col("id").alias("_id")).agg(F.min("start").alias("_start"))
+    at_start = real.join(starts, F.col("id").eqNullSafe(F.col("_id")) & (F.col("start") == F.col("_start")))
     first = F.min(F.struct("start", "variable", "task", "stop", "value")).alias("_first")
     return (
-        obs.where(F.col("value").isNotNull())
-        .groupBy("id")
+        at_start.groupBy("id")
         .agg(first)
         .select("_first.start", "_first.stop", "_first.value", "_first.variable", "id", "_first.task")
     )
@@ -175,19 +182,45 @@ def report_delays(files: DataFrame, payloads: DataFrame, clock_zone: str, late_a
 def delivered_windows(obs: DataFrame, payloads: DataFrame) -> DataFrame:
     """Days each station's series has been delivered for: ``id, v, lo, hi`` (dates, both inclusive).
 
-    A request counts as delivered for a station when the store holds any row of that station under the
-    request's task; it then covers the request window for every code the payload names. The window's
-    one-hour lead-in is dropped and its end is exclusive. The store is reduced to distinct
-    ``(task, id)`` pairs by a partial aggregate before anything meets the payloads.
+    A request counts as delivered for a station and code when the store holds any row of that station with
+    the code's label under the request's task or a re-download of it; it then covers the request window. The
+    window's one-hour lead-in is dropped and its end is exclusive. The store is reduced to distinct tasks,
+    stations and labels by a partial aggregate before anything meets the payloads.
     """
-    stored = obs.where(F.col("id").isNotNull()).select("task", "id").distinct()
+    stored = (
+        obs.where(F.col("id").isNotNull())
+        .select(requested_task(F.col("task")).alias("task"), "id", F.col("variable").alias("_label"))
+        .distinct()
+    )
     windows = payloads.select(
         "task",
         utc_date(parse_payload_time(F.col("begin_datetime")) + F.expr("INTERVAL 1 HOUR")).alias("lo"),
         utc_date(parse_payload_time(F.col("end_datetime")) - F.expr("INTERVAL 1 MICROSECOND")).alias("hi"),
         F.explode(payload_codes("variable")).alias("v"),
     )
-    return stored.join(windows, "task").select("id", "v", "lo", "hi").where(F.col("lo") <= F.col("hi"))
+    fitting = stored.join(windows, "task").where(label_of(F.col("v")) == F.col("_label"))
+    return fitting.select("id", "v", "lo", "hi").where(F.col("lo") <= F.col("hi"))
+
+
+def label_of(code: Column) -> Column:
+    """The label under which the store keeps a series code's values; null for codes that are no extremes."""
+    kind = decode_code(code)["agg_code"]
+    return F.when(kind == MAXIMUM, "T_MAX").when(kind == MINIMUM, "T_MIN")
+
+
+def store_variable_codes(obs: DataFrame, payloads: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The series codes that each stored label of a task stands for: ``task, variable, v``.
+
+    Codes come from the task's payload and from its ledger rows; a re-download is looked up under the task it
+    repeats. A label without a fitting code gives one row with a null ``v``.
+    """
+    asked = payloads.select("task", F.explode(payload_codes("variable")).alias("v")).union(
+        ledger.select("task_id", "v")
+    )
+    codes = asked.select(F.col("task").alias("_task"), "v", label_of(F.col("v")).alias("_label")).dropna().distinct()
+    stored = obs.select("task", "variable").distinct()
+    fits = (requested_task(F.col("task")) == F.col("_task")) & (F.col("variable") == F.col("_label"))
+    return stored.join(codes, fits, "left").select("task", "variable", "v")
 
 
 def series_gaps(decoded: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def pack_batches(ranked: DataFrame, max_lines: int = DEFAULT_MAX_LINES) -> DataF
         fold_name(F.col("name")).alias("_fold"),
         F.datediff(F.col("from"), F.lit(EPOCH).cast("date")).alias("_day_from"),
         F.datediff(F.col("to"), F.lit(EPOCH).cast("date")).alias("_day_to"),
-    ).where(F.col("agg_period") > 0)
+    )
     return prepared.groupBy(*GROUP_KEYS).applyInPandas(_pack_group(int(max_lines)), PACKED)
 
 

@@ -126,6 +126,8 @@ def plan_queue(
 ) -> DataFrame:
     """The request queue from a joined catalogue: selected, active series cut into sections, with
     ``count = ((to - from) days + 1) * 86400 // agg_period``. Repeated catalogue rows stay repeated."""
+    if agg_period < 1:
+        raise ValueError("agg_period must be at least one second: lines cannot be estimated without a period")
     start, stop, n = check_grid(from_date, to_date, max_days)
     picked = filter_active(select_series(catalog, variables, agg_codes, agg_period), start, stop)
     return estimate_rows(clip_intervals(cut_into_sections(picked, start, stop, n)))

@@ -23,8 +23,8 @@ DEFAULT_LABELS = {"minima": "T_MIN", "massima": "T_MAX"}
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _TS = REPORT_TIME_PATTERN.strip("^$")
 _DEC = DECIMAL_PATTERN.strip("^$")
-# A measurement line: start, stop, then an optional value (empty allowed) and any extra fields.
-ROW_PATTERN = f"^{_TS},{_TS}(,({_DEC})?(,.*)?)?$"
+# A measurement line: start, stop, then an optional value (empty allowed) and any extra fields. They may hold any character, other line separators included.
+ROW_PATTERN = rf"(?s)^{_TS},{_TS}(,({_DEC})?(,.*)?)?\z"
 STATION_FIELDS = (
     "name",
     "network",

@@ -54,6 +54,13 @@ def series_gaps_vs_catalogue(spark: SparkSession, base: str) -> DataFrame:
     return audit.series_gaps(decoded_series(spark, base), delivered)
 
 
+def store_variable_codes(spark: SparkSession, base: str) -> DataFrame:
+    """The catalogue series codes behind each stored variable label, per task."""
+    return audit.store_variable_codes(
+        read_observations(spark, base), read_task_payloads(spark, base), read_request_ledger(spark, base)
+    )
+
+
 def request_turnaround_by_size(spark: SparkSession, base: str) -> DataFrame:
     """Each stored request's delay until its first report against its size (stations and estimated
     lines), to choose batch sizes that the service answers quickly."""

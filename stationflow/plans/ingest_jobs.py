@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,15 +46,13 @@ class ReportTables:
     observations: DataFrame
 
 
-def build_report_tables(reports_df: DataFrame, stations: DataFrame, payloads: DataFrame, keep_parse: bool = False) -> ReportTables:
+def build_report_tables(reports_df: DataFrame, stations: DataFrame, payloads: DataFrame) -> ReportTables:
     """The ingest's tables over ``reports_df`` (``file_name, content``).
 
-    With ``keep_parse`` the full parse is kept (memory, then disk) for jobs that also write observations,
-    so the files are parsed once; call ``release`` when done.
+    The full parse is never kept: it outgrows memory. Only its small index is; jobs that write observations
+    parse the files again.
     """
     structure = reports.report_structure(reports_df)
-    if keep_parse:
-        structure = structure.persist(StorageLevel.MEMORY_AND_DISK)
     index = reports.file_index(structure).checkpoint(eager=True)
     blocks = reports.report_blocks(index)
     listed = reports.station_rows(blocks)
@@ -87,14 +84,9 @@ def tasks_with_rows(tables: ReportTables) -> DataFrame:
     return tables.targets.join(filled, ["task", "block"]).select("task").distinct()
 
 
-def release(tables: ReportTables) -> None:
-    """Drop the kept parse of ``tables``."""
-    tables.structure.unpersist()
-
-
-def report_tables(spark: SparkSession, base: str, keep_parse: bool = False) -> ReportTables:
+def report_tables(spark: SparkSession, base: str) -> ReportTables:
     return build_report_tables(
-        read_report_files(spark, base), read_station_catalog(spark, base), read_task_payloads(spark, base), keep_parse
+        read_report_files(spark, base), read_station_catalog(spark, base), read_task_payloads(spark, base)
     )
 
 
@@ -183,10 +175,9 @@ def rejected_rows_by_reason(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_reports(spark: SparkSession, base: str) -> DataFrame:
     """The ingest job: every report into the observation store, with rejects and resolved stations."""
-    tables = report_tables(spark, base, keep_parse=True)
+    tables = report_tables(spark, base)
     out = scratch_path(spark, "ingest")
     result = run_ingest(spark, tables, f"{out}/observations", out)
-    release(tables)
     return result.observations
 
 
@@ -238,11 +229,10 @@ def report_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_distinct_stations(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct resolved catalogue stations, written as one CSV with a header and read back."""
-    stations = audit.distinct_stations(report_tables(spark, base).resolved)
-    path = scratch_path(spark, "stations-csv")
-    write_station_csv(stations, path)
-    return read_station_csv(spark, path)
+    """Distinct resolved catalogue stations, also written as one CSV with a header."""
+    stations = audit.distinct_stations(report_tables(spark, base).resolved).checkpoint()
+    write_station_csv(stations, scratch_path(spark, "stations-csv"))
+    return stations
 
 
 def write_station_csv(stations: DataFrame, path: str) -> None:
@@ -287,6 +277,8 @@ def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .option("nullValue", "\x00")  # only a field without quotes is null; "" is an empty text
         .csv(path)
     )
 

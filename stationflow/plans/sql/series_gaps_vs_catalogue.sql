@@ -1,6 +1,6 @@
 -- Catalogue availability not yet delivered, day by day: every available day of each station and series
--- code minus every day a delivered request covered (a request is delivered for a station when the store
--- holds a row of it under the request's task), grouped into runs of consecutive days.
+-- code minus every day a delivered request covered (a request is delivered for a station and code when the
+-- store holds a row of them under the request's task or a re-download of it), grouped into runs of consecutive days.
 WITH available AS (
     SELECT DISTINCT station AS id, variable AS v, CAST(d AS DATE) AS day
     FROM (
@@ -17,11 +17,13 @@ WITH available AS (
     FROM task_payloads
 ), delivered AS (
     SELECT DISTINCT s.id, v.code AS v, CAST(d AS DATE) AS day
-    FROM (SELECT DISTINCT task, id FROM obs_archive WHERE id IS NOT NULL) s
+    FROM (
+        SELECT DISTINCT regexp_replace(task, ' \(\d+\)$', '') AS task, id, variable FROM obs_archive WHERE id IS NOT NULL
+    ) s
     JOIN windows w ON w.task = s.task
     CROSS JOIN unnest(w.codes) AS v(code)
     CROSS JOIN unnest(generate_series(CAST(w.lo AS TIMESTAMP), CAST(w.hi AS TIMESTAMP), INTERVAL 1 DAY)) AS g(d)
-    WHERE w.lo <= w.hi
+    WHERE w.lo <= w.hi AND s.variable = CASE regexp_extract(v.code, '(\d),0,\d+/', 1) WHEN '2' THEN 'T_MAX' WHEN '3' THEN 'T_MIN' END
 ), missing AS (
     SELECT * FROM available EXCEPT SELECT * FROM delivered
 ), runs AS (

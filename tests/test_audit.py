@@ -109,25 +109,27 @@ def test_series_gaps_subtract_delivered_windows(spark):
     from pyspark.sql import types as PT
 
     d = dt.date
+    c1, c2 = "2,0,86400/103,2000,-,-/B12101", "3,0,86400/103,2000,-,-/B12101"
     decoded = spark.createDataFrame(
         [
             # Two overlapping rows and an exact repeat form one availability of 1-20 January.
-            ("S1", "c1", d(2020, 1, 1), d(2020, 1, 10)),
-            ("S1", "c1", d(2020, 1, 5), d(2020, 1, 20)),
-            ("S1", "c1", d(2020, 1, 5), d(2020, 1, 20)),
-            ("S1", "c2", d(2020, 1, 1), d(2020, 1, 3)),
-            ("S2", "c1", d(2020, 1, 1), d(2020, 1, 2)),
-            ("S3", "c1", d(2020, 1, 2), d(2020, 1, 1)),
+            ("S1", c1, d(2020, 1, 1), d(2020, 1, 10)),
+            ("S1", c1, d(2020, 1, 5), d(2020, 1, 20)),
+            ("S1", c1, d(2020, 1, 5), d(2020, 1, 20)),
+            ("S1", c2, d(2020, 1, 1), d(2020, 1, 3)),
+            ("S2", c1, d(2020, 1, 1), d(2020, 1, 2)),
+            ("S3", c1, d(2020, 1, 2), d(2020, 1, 1)),
         ],
         "station string, v string, begin date, end date",
     )
     stored = spark.createDataFrame(
         [
-            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T", "S1", "a"),
-            (T(2020, 1, 1), T(2020, 1, 2), None, "T", "S1", "b"),
-            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T", "S1", "c"),
-            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T", None, "d"),
-            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T", "S2", "e"),
+            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T_MAX", "S1", "a"),
+            (T(2020, 1, 1), T(2020, 1, 2), None, "T_MAX", "S1", "b (1)"),
+            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T_MAX", "S1", "c"),
+            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T_MIN", "S1", "a"),  # not asked for by the task
+            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T_MAX", None, "d"),
+            (T(2020, 1, 1), T(2020, 1, 2), 1.0, "T_MAX", "S2", "e"),
         ],
         schemas.OBSERVATIONS,
     )
@@ -139,25 +141,66 @@ def test_series_gaps_subtract_delivered_windows(spark):
         [
             # Days 3-4 and the touching days 5-6, both for c1; task c spans both codes and reaches past the
             # availability; task d's rows have no station; task e's window ends before it starts.
-            payload("a", "2020-01-02T23:00:00Z", "2020-01-05T00:00:00Z", "c1"),
-            payload("b", "2020-01-04T23:00:00Z", "2020-01-07T00:00:00Z", "c1"),
-            payload("c", "2020-01-14T23:00:00Z", "2020-01-31T00:00:00Z", '["c1","c2"]'),
-            payload("d", "2019-12-31T23:00:00Z", "2020-02-01T00:00:00Z", "c1"),
-            payload("e", "2020-01-01T23:00:00Z", "2020-01-01T00:00:00Z", "c1"),
+            payload("a", "2020-01-02T23:00:00Z", "2020-01-05T00:00:00Z", c1),
+            payload("b", "2020-01-04T23:00:00Z", "2020-01-07T00:00:00Z", c1),
+            payload("c", "2020-01-14T23:00:00Z", "2020-01-31T00:00:00Z", f'["{c1}","{c2}"]'),
+            payload("d", "2019-12-31T23:00:00Z", "2020-02-01T00:00:00Z", c1),
+            payload("e", "2020-01-01T23:00:00Z", "2020-01-01T00:00:00Z", c1),
         ],
         schemas.TASK_PAYLOADS,
     )
     delivered = audit.delivered_windows(stored, payloads)
     got = sorted(tuple(r) for r in audit.series_gaps(decoded, delivered).collect())
     assert got == [
-        ("S1", "c1", d(2020, 1, 1), d(2020, 1, 2), 2),
-        ("S1", "c1", d(2020, 1, 7), d(2020, 1, 14), 8),
-        ("S1", "c2", d(2020, 1, 1), d(2020, 1, 3), 3),
-        ("S2", "c1", d(2020, 1, 1), d(2020, 1, 2), 2),
+        ("S1", c1, d(2020, 1, 1), d(2020, 1, 2), 2),
+        ("S1", c1, d(2020, 1, 7), d(2020, 1, 14), 8),
+        ("S1", c2, d(2020, 1, 1), d(2020, 1, 3), 3),
+        ("S2", c1, d(2020, 1, 1), d(2020, 1, 2), 2),
     ]
     assert audit.series_gaps(decoded, delivered).schema["n_days"].dataType == PT.LongType()
 
 
+def test_store_variable_codes_follow_labels_and_re_downloads(spark):
+    high, low = "2,0,86400/103,2000,-,-/B12101", "3,0,3600/103,2000,-,-/B12101"
+    rows = [(None, None, 1.0, label, "S", task) for label, task in
+            [("T_MAX", "a"), ("T_MAX", "a"), ("T_MIN", "a"), ("T_MAX", "b (2)"), ("T_MIN", "b (2)"), ("P", "a"), ("T_MAX", "x")]]
+    stored = spark.createDataFrame(rows, "start timestamp, stop timestamp, value double, variable string, id string, task string")
+    payloads = spark.createDataFrame([("a", f'["{high}","{low}"]'), ("b", high)], "task string, variable string")
+    ledger = spark.createDataFrame([("b", high), ("b", "2,0,900/1,-,-,-/B12101"), ("b", "junk")], "task_id string, v string")
+    got = audit.store_variable_codes(stored, payloads, ledger).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [
+            ("a", "T_MAX", high),
+            ("a", "T_MIN", low),
+            ("a", "P", None),
+            ("b (2)", "T_MAX", high),
+            ("b (2)", "T_MAX", "2,0,900/1,-,-,-/B12101"),
+            ("b (2)", "T_MIN", None),
+            ("x", "T_MAX", None),
+        ],
+        key=str,
+    )
+
+
+def test_a_label_that_did_not_arrive_stays_a_gap(spark):
+    high, low = "2,0,86400/103,2000,-,-/B12101", "3,0,86400/103,2000,-,-/B12101"
+    stored = spark.createDataFrame([(T(2020, 1, 1), T(2020, 1, 2), 1.0, "T_MIN", "S", "a")], schemas.OBSERVATIONS)
+    asked = ("a", None, "2019-12-31T23:00:00Z", "2020-01-05T00:00:00Z", f'["{high}","{low}"]', ["S"], "csv", None)
+    delivered = audit.delivered_windows(stored, spark.createDataFrame([asked], schemas.TASK_PAYLOADS))
+    assert [r["v"] for r in delivered.collect()] == [low]
+
+
+def test_example_rows_break_ties_of_the_first_start(spark):
+    rows = [
+        (T(2020, 1, 2), T(2020, 1, 3), 1.0, "A", "S", "a"),
+        (T(2020, 1, 1), T(2020, 1, 3), 5.0, "B", "S", "b"),
+        (T(2020, 1, 1), T(2020, 1, 3), 4.0, "B", "S", "b"),
+        (T(2020, 1, 1), T(2020, 1, 3), None, "A", "S", "a"),
+    ]
+    (row,) = audit.stations_with_data(spark.createDataFrame(rows, schemas.OBSERVATIONS)).collect()
+    assert (row["value"], row["variable"]) == (4.0, "B")
+
+
 def test_request_turnaround_counts_every_answering_report(spark):
     utc = dt.timezone.utc
     # Made-up requests: "a" names a station twice and a null, is answered twice (once as a re-download) and

@@ -134,3 +134,8 @@ def test_selector_table_and_filter_agree(spark):
     by_filter = catalog.select_series(cat, ["B12101"], (2, 3), 86400)
     assert sorted(r["v"] for r in by_join.collect()) == sorted(r["v"] for r in by_filter.collect())
     assert by_filter.count() == 2 and selector.count() == 2
+
+
+def test_a_queue_needs_a_period():
+    with pytest.raises(ValueError, match="agg_period"):
+        planning.plan_queue(None, [], [], 0, "2020-01-01", "2020-12-31")

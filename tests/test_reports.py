@@ -193,3 +193,12 @@ def test_lost_rows_account_for_every_measurement_line(spark):
     )
     # Four measurement files of four rows each: every line is either stored once or counted as lost.
     assert sum(r["n_rows"] for r in lost.collect()) + t.observations.count() == 16
+
+
+def test_extra_fields_may_hold_any_line_separator(spark):
+    from stationflow.operators.reports import ROW_PATTERN
+
+    row = "2020-01-01 00:00:00+01:00,2020-01-02 00:00:00+01:00,1.5"
+    texts = [row + ",a\u0085b\u2028c", row, row + "x"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(F.col("t").rlike(ROW_PATTERN)).collect()
+    assert [r[0] for r in got] == [True, True, False]
