@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from bisect import bisect_left
 from functools import lru_cache
 
 import numpy as np
@@ -71,14 +72,18 @@ class Pieces(dict):
                     edges.append((order, i, j))
         edges.sort()
         end = [*range(1, size + 1), 0]  # of the part that starts here; 0 inside a part
-        merged = True
-        while merged:
-            merged = False
-            for _, i, j in edges:
-                middle = end[i]
-                if i < middle < j and end[middle] == j:
-                    end[i], end[middle] = j, 0
-                    merged = word[1] == SPACE  # runs of spaces are pieces of equal rank and may need another turn
+        at = 0
+        while at < len(edges):
+            order, i, j = edges[at]
+            middle = end[i]
+            at += 1
+            if i < middle < j and end[middle] == j:
+                end[i], end[middle] = j, 0
+                if i and word[j - 1] == SPACE:  # runs of spaces share one rank: the part before may grow again
+                    before = i - 1
+                    while not end[before]:
+                        before -= 1
+                    at = bisect_left(edges, (order, before))
         return [word[i : end[i]] for i in range(size) if end[i]]
 
     def encode(self, text: str | None) -> np.ndarray:
