@@ -102,7 +102,8 @@ def with_leaks(
             for batch in texts:
                 yield pd.Series([[{"item": i, "containment": c} for i, c in sketches.found(t)] for t in batch])
 
-        return leaks(F.col(text))
+        # Else exploding the leaks would add a filter on their number, which searches every text once more.
+        return leaks.asNondeterministic()(F.col(text))
 
     found = []
     for k in range(passes):

@@ -52,7 +52,8 @@ def token_sequences(text: Column, rank_file: str, length: int) -> Column:
                 rows.append([ids[i : i + length].tobytes() for i in range(0, len(ids), length)])
             yield pd.Series(rows)
 
-    return cut(text)
+    # Else exploding the parts would add a filter on their number, which encodes every text once more.
+    return cut.asNondeterministic()(text)
 
 
 def mixed(x: np.ndarray, key: int) -> np.ndarray:
