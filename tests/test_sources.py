@@ -82,3 +82,14 @@ def test_station_csv_round_trip(spark):
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
     back = {r["id"]: tuple(r) for r in read_station_csv(spark, path).collect()}
     assert back["S1"] == rows[0]
+
+
+def test_station_csv_keeps_empty_texts_nulls_and_line_breaks(spark):
+    from stationflow.plans.ingest_jobs import read_station_csv, write_station_csv
+    from stationflow.session import scratch_path
+
+    rows = [("1", "", "n", 1, 2, 3.5, "a\nb", "t"), ("2", None, 'q"x, y', None, 2, None, "", "t"), ("3", " z ", "n", 1, 2, 0.0, None, "t")]
+    schema = "id string, name string, network string, lon long, lat long, elevation double, ident string, task string"
+    path = scratch_path(spark, "stations")
+    write_station_csv(spark.createDataFrame(rows, schema), path)
+    assert sorted(tuple(r) for r in read_station_csv(spark, path).collect()) == rows
