@@ -72,8 +72,8 @@ def test_token_counts_of_tables(spark, model_file):
 
 def test_pieces_are_those_of_the_library(model_file, tokenizer):
     table = pieces.Pieces(pieces.read_model(model_file))
-    for text in [*odd_texts(3000), *(" " * n + "x" * (n % 2) for n in range(1, 90))]:
-        ids = table.encode(text)
+    texts = [*odd_texts(3000), *(" " * n + "x" * (n % 2) for n in range(1, 90)), "", "\0a\0", "a" * 5000]
+    for text, ids in zip(texts, table.encode(texts)):
         assert ids.tolist() == tokenizer.encode(text), text
         assert table.decode(ids) == text.replace("▁", " ")  # which share their pieces
 
