@@ -18,7 +18,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from stationflow.plans import audit_jobs, catalog_jobs, ingest_jobs, planning_jobs, registry_jobs
+from stationflow.plans import audit_jobs, catalog_jobs, ingest_jobs, observation_jobs, planning_jobs, registry_jobs
 from stationflow.session import RECOMMENDED_CONF
 
 EXTRACTS = {
@@ -26,7 +26,7 @@ EXTRACTS = {
     "hourly-temperature": planning_jobs.HOURLY_TEMPERATURE,
     "daily-precipitation": planning_jobs.DAILY_PRECIPITATION,
 }
-JOB_MODULES = (catalog_jobs, registry_jobs, planning_jobs, audit_jobs, ingest_jobs)
+JOB_MODULES = (catalog_jobs, registry_jobs, planning_jobs, audit_jobs, ingest_jobs, observation_jobs)
 
 
 def session() -> SparkSession:
