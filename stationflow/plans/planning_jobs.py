@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.codes import ACCUMULATION, DAILY, HOURLY, MAXIMUM, MINIMUM, PRECIPITATION, TEMPERATURE
 from stationflow.operators import batching, planning
+from stationflow.operators import catalog as cat
 from stationflow.operators import ledger as led
 from stationflow.plans.catalog_jobs import joined_catalog
 from stationflow.plans.registry_jobs import extract_task_ids
 from stationflow.session import scratch_path
+from stationflow.sources.files import read_series_json, read_station_json
 from stationflow.sources.tables import read_request_ledger
 
 
@@ -43,10 +45,10 @@ DAILY_PRECIPITATION = ExtractPlan(
 )
 
 
-def queue_for(spark: SparkSession, base: str, plan: ExtractPlan) -> DataFrame:
-    """The request queue of ``plan`` over the catalogues in ``base``."""
+def queue_for(spark: SparkSession, base: str, plan: ExtractPlan, catalog: DataFrame | None = None) -> DataFrame:
+    """The request queue of ``plan`` over ``catalog``, by default the joined catalogue tables in ``base``."""
     return planning.plan_queue(
-        joined_catalog(spark, base),
+        joined_catalog(spark, base) if catalog is None else catalog,
         plan.variables,
         plan.agg_codes,
         plan.agg_period,
@@ -56,17 +58,17 @@ def queue_for(spark: SparkSession, base: str, plan: ExtractPlan) -> DataFrame:
     )
 
 
-def pending_for(spark: SparkSession, base: str, plan: ExtractPlan) -> DataFrame:
+def pending_for(spark: SparkSession, base: str, plan: ExtractPlan, catalog: DataFrame | None = None) -> DataFrame:
     """Queue items of ``plan`` not yet requested under a valid task, unordered."""
-    queue = queue_for(spark, base, plan)
+    queue = queue_for(spark, base, plan, catalog)
     if not plan.resume:
         return queue
     valid = led.valid_requests(read_request_ledger(spark, base), extract_task_ids(spark, base))
     return planning.pending(queue, valid, True)
 
 
-def ordered_pending(spark: SparkSession, base: str, plan: ExtractPlan) -> DataFrame:
-    return planning.order_queue(pending_for(spark, base, plan))
+def ordered_pending(spark: SparkSession, base: str, plan: ExtractPlan, catalog: DataFrame | None = None) -> DataFrame:
+    return planning.order_queue(pending_for(spark, base, plan, catalog))
 
 
 def packed_for(spark: SparkSession, base: str, plan: ExtractPlan) -> DataFrame:
@@ -83,9 +85,9 @@ class RequestPlan:
     oversized: DataFrame
 
 
-def request_plan(spark: SparkSession, base: str, plan: ExtractPlan) -> RequestPlan:
+def request_plan(spark: SparkSession, base: str, plan: ExtractPlan, catalog: DataFrame | None = None) -> RequestPlan:
     """Manifest, packed items and oversized items of ``plan``; oversized items are an output, not an error."""
-    ranked = ordered_pending(spark, base, plan)
+    ranked = ordered_pending(spark, base, plan, catalog)
     packed = batching.pack_batches(planning.fitting(ranked, plan.max_lines), plan.max_lines)
     return RequestPlan(
         manifest=batching.batch_manifest(packed),
@@ -99,16 +101,27 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
     manifest.write.mode("errorifexists").json(path)
 
 
-def run_request_plan(spark: SparkSession, base: str, plan: ExtractPlan, out_path: str | None = None) -> DataFrame:
+def run_request_plan(
+    spark: SparkSession, base: str, plan: ExtractPlan, out_path: str | None = None, catalog: DataFrame | None = None
+) -> DataFrame:
     """The planning job: write the manifest (JSON lines) and the oversized items (Parquet) below
     ``out_path`` (a new folder under the checkpoint root by default) and return the manifest."""
     out = out_path or scratch_path(spark, "request-plan")
-    result = request_plan(spark, base, plan)
+    result = request_plan(spark, base, plan, catalog)
     write_manifest(result.manifest, f"{out}/manifest")
     result.oversized.write.mode("errorifexists").parquet(f"{out}/oversized")
     return result.manifest
 
 
+def plan_from_json(
+    spark: SparkSession, base: str, stations: str, series: str, plan: ExtractPlan = ExtractPlan(), out_path: str | None = None
+) -> DataFrame:
+    """The planning job over the two JSON catalogue files as the service publishes them, at the paths ``stations``
+    and ``series``; only the ledger and the notes come from the tables in ``base``."""
+    catalog = cat.join_catalog(read_station_json(spark, stations), cat.decode_series(read_series_json(spark, series)))
+    return run_request_plan(spark, base, plan, out_path, catalog)
+
+
 def plan_extract_queue(
     spark: SparkSession,
     base: str,

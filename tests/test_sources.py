@@ -93,3 +93,16 @@ def test_station_csv_keeps_empty_texts_nulls_and_line_breaks(spark):
     path = scratch_path(spark, "stations")
     write_station_csv(spark.createDataFrame(rows, schema), path)
     assert sorted(tuple(r) for r in read_station_csv(spark, path).collect()) == rows
+
+
+def test_json_catalogues_keep_their_texts(spark):
+    folder = tempfile.mkdtemp(prefix="catalogues-")
+    stations, series = os.path.join(folder, "stations.json"), os.path.join(folder, "series.json")
+    with open(stations, "w", encoding="utf-8") as fh:  # made up for the test, in an order and layout of its own
+        fh.write('[{"name": "\\tForl\u00ec\u00a0 ", "id": "1", "lat": 44000001, "lon": 12000001, "network": "n", "more": [1]},\n\n{"id": "2", "name": null}]')
+    with open(series, "w", encoding="utf-8") as fh:
+        fh.write('[{"end": "2020-01-01T00:00:00", "variable": "2,0,900/1,-,-,-/B12101", "station": "1"}]')
+    got = sorted(tuple(r) for r in files.read_station_json(spark, stations).collect())
+    assert got == [("1", "\tForl\u00ec\u00a0 ", "n", 12000001, 44000001, None, None), ("2", None, None, None, None, None, None)]
+    (row,) = files.read_series_json(spark, series).collect()
+    assert row.asDict() == {"station": "1", "v": "2,0,900/1,-,-,-/B12101", "begin": None, "end": "2020-01-01T00:00:00"}
