@@ -1,8 +1,9 @@
 """Quality rules by distribution divergence, as DataFrame expressions only.
 
 Each document's histogram of character classes and of common words is compared with its language's reference, the
-mean histogram of that language's documents in the corpus itself, by Jensen-Shannon distance. Texts that pass basic
-counts but are written in capitals, torn apart by symbols or made of anything but sentences lie far from it.
+mean histogram of good documents, by Jensen-Shannon distance. The references are fixed, so a document's verdict does
+not depend on what else the table holds. Texts that pass basic counts but are written in capitals, torn apart by
+symbols or made of anything but sentences lie far from it.
 Histograms of short texts scatter, so a distance only counts from a minimum length on.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SYMBOLS = r"[#*$%&|<>]+"
@@ -24,6 +25,25 @@ COMMON_WORDS = {
     "es": "de la que el en y a los se del las un".split(),
     "fr": "de la le et les des en un du une que est".split(),
 }
+#: Mean shares in good documents of 50 or more words: of CLASSES and other characters, of COMMON_WORDS and other words.
+REFERENCES = {
+    "de": (
+        (0.91252, 0.04472, 0.01554, 0.00105, 0.02612, 0.0, 0.00005),
+        (0.04924, 0.02592, 0.02108, 0.01513, 0.01351, 0.01053, 0.00901, 0.00867, 0.00726, 0.00699, 0.00574, 0.00591, 0.82101),
+    ),
+    "en": (
+        (0.95225, 0.00005, 0.01733, 0.00112, 0.02921, 0.0, 0.00004),
+        (0.04997, 0.02618, 0.02178, 0.01593, 0.01077, 0.0098, 0.00824, 0.0072, 0.00722, 0.00474, 0.00625, 0.00521, 0.82671),
+    ),
+    "es": (
+        (0.86338, 0.09069, 0.01689, 0.00093, 0.0281, 0.0, 0.00002),
+        (0.05241, 0.02515, 0.02023, 0.01499, 0.01316, 0.01039, 0.00001, 0.00951, 0.00789, 0.00659, 0.00782, 0.00603, 0.82581),
+    ),
+    "fr": (
+        (0.84807, 0.10342, 0.01758, 0.00172, 0.02912, 0.0, 0.00008),
+        (0.05, 0.02742, 0.01981, 0.01497, 0.01236, 0.01179, 0.00993, 0.00855, 0.00738, 0.00636, 0.00588, 0.00564, 0.81991),
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -65,18 +85,14 @@ def with_histograms(documents: DataFrame, text: str, lang: str) -> DataFrame:
     return df.withColumn("_common", F.array_append("_common", others))
 
 
-def references(counted: DataFrame, lang: str, guard_words: int) -> DataFrame:
-    """The mean histograms of each language's documents of at least ``guard_words`` words: a row per language."""
-    sizes = {"_classes": len(CLASSES) + 1, "_common": 1 + len(next(iter(COMMON_WORDS.values())))}
-
-    def mean(name: str, total: Column) -> Column:
-        return F.array(*(F.avg(F.col(name)[i] / total) for i in range(sizes[name])))
-
-    long_enough = counted.where(F.col(lang).isin(*COMMON_WORDS) & (F.size("_words") >= guard_words))
-    return long_enough.groupBy(F.col(lang).alias("_lang")).agg(
-        mean("_classes", F.length("_rest0")).alias("_class_reference"),
-        mean("_common", F.size("_words")).alias("_common_reference"),
-    )
+def references(spark: SparkSession) -> DataFrame:
+    """The reference histograms: a row per language."""
+    names = ("_lang", "_class_reference", "_common_reference")
+    rows = [
+        F.struct(*(F.lit(list(x) if isinstance(x, tuple) else x).alias(n) for n, x in zip(names, (lang, *shares))))
+        for lang, shares in REFERENCES.items()
+    ]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
 
 
 def js_distance(counts: Column, reference: Column) -> Column:
@@ -120,7 +136,7 @@ def judge_quality(
     rows get equal verdicts; result columns replace input columns of the same names.
     """
     given = documents.columns
-    few = F.broadcast(references(with_histograms(documents.select(text, lang), text, lang), lang, limits.class_guard))
+    few = F.broadcast(references(documents.sparkSession))
     df = with_repeats(with_histograms(documents, text, lang))
     lines = F.filter(
         F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\f\r")) != ""

@@ -94,11 +94,18 @@ def counts_by_hand(text: str) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(again)
 
 
+#: Function words in about their usual share of English text.
+PROSE = (
+    "the of house and river stone to green in window morning is that garden letter walked summer bridge quiet paper "
+    "under candle yellow doctor market winter silver broken carried village answer people music engine forest harbour"
+).split()
+
+
 def test_rule_counts_and_verdicts(spark):
     draw = random.Random(1)
-    prose = ["the", "of", "house", "and", "river", "stone", "to", "green", "in", "window", "morning", "is", "that"]
+    prose = PROSE
     texts = [" ".join(draw.choices(prose, k=draw.randint(1, 300))) + "." for _ in range(60)]
-    texts += ["a b c\na b c\n\n \na b c d", "|".join(prose) * 3, "", "x", "é\x0b|#\r\nx\x85y"]
+    texts += [" ".join(prose[:13] * 9), "a b c\na b c\n\n \na b c d", "|".join(prose) * 3, "", "x", "é\x0b|#\r\nx\x85y"]
     loud = " ".join("".join(draw.choices("QWXZ#$", k=7)) for _ in range(200))
     rows = [(i, t, "en", "old", "old") for i, t in enumerate([*texts, loud])] + [(None, None, None, None, None)] * 2
     judged = quality_rules.judge_quality(spark.createDataFrame(rows, DOCUMENTS)).collect()
@@ -110,8 +117,18 @@ def test_rule_counts_and_verdicts(spark):
         assert r["kept"] == (not r["base_failed"] and r["text"] != loud)
 
 
+@pytest.mark.parametrize("clean, noisy", [(1, 0), (0, 1), (5, 5), (1, 20)])
+def test_verdicts_do_not_depend_on_other_documents(spark, clean, noisy):
+    draw = random.Random(7)
+    good = [" ".join(draw.choices(PROSE, k=150)) + "." for _ in range(clean)]
+    noise = [" ".join(w + "###" for w in draw.choices(PROSE, k=150)) for _ in range(noisy)]  # made up for the test
+    rows = [(i, t, "en", "", "") for i, t in enumerate(good + noise)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {r["doc_id"]: r["kept"] for r in judged} == {i: i < clean for i in range(clean + noisy)}
+
+
 def test_a_filter_on_the_verdict_keeps_the_same_rows(spark):
-    rows = [(1, "the cat and dog of it " + " ".join(f"w{i}" for i in range(80)), "en", "", ""), (2, "no", "xx", "", "")]
+    rows = [(1, "the cat and dog of it " + " ".join(a + b for a in PROSE[:9] for b in PROSE[9:18]), "en", "", ""), (2, "no", "xx", "", "")]
     documents = spark.createDataFrame(rows, DOCUMENTS)
     assert [r["doc_id"] for r in quality_rules.judge_quality(documents).where("kept").collect()] == [1]
     assert quality_rules.judge_quality(documents.limit(0)).count() == 0
