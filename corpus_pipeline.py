@@ -14,7 +14,7 @@ from stationflow.llm.decontamination import with_leaks
 from stationflow.llm.jobs import GOOD, quality_model, table, tokenizer_file
 from stationflow.llm.pieces import encoded
 from stationflow.llm.quality_rules import judge_quality
-from stationflow.llm.simhash import near_duplicates
+from stationflow.llm.simhash import one_of_each
 from stationflow.session import scratch_path
 
 
@@ -31,8 +31,7 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
-    first = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(docs.columns)
+    return one_of_each(docs)
 
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,6 +75,15 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
     return links.where((F.col("a") != F.col("b")) & (distance <= max_distance)).distinct()
 
 
+def fingerprint_groups(marked: DataFrame, key: str, max_distance: int) -> DataFrame:
+    """Every fingerprint ``_print`` with its smallest key ``_first`` and its group ``_component``."""
+    groups = marked.groupBy("_print").agg(F.min(key).alias("_first")).checkpoint()
+    linked = connected_components(near_fingerprints(groups.select("_print"), max_distance))
+    return groups.join(linked, groups["_print"] == linked["node"], "left").select(
+        "_print", "_first", F.coalesce("component", "_print").alias("_component")
+    )
+
+
 def near_duplicates(
     documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -86,13 +95,27 @@ def near_duplicates(
     """
     checkpoint_root(documents.sparkSession)
     marked = documents.select(F.col(key), fingerprint(F.col(text), words).alias("_print")).checkpoint()
-    groups = marked.groupBy("_print").agg(F.min(key).alias("_first")).checkpoint()
-    linked = connected_components(near_fingerprints(groups.select("_print"), max_distance))
-    joined = groups.join(linked, groups["_print"] == linked["node"], "left").select(
-        "_print", "_first", F.coalesce("component", "_print").alias("_component")
-    )
+    joined = fingerprint_groups(marked, key, max_distance)
     smallest = joined.groupBy("_component").agg(F.min("_first").alias("component_id"))
     named = joined.join(smallest, "_component").select("_print", "component_id")
     return marked.join(named, "_print").select(
         key, F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """One whole row of every near-duplicate group: the one with the smallest key.
+
+    Keys need not be unique or known: rows are told apart by their fingerprints, and a row without a key stands for
+    its group if no other has one.
+    """
+    checkpoint_root(documents.sparkSession)
+    marked = documents.withColumn("_print", fingerprint(F.col(text), words))
+    groups = fingerprint_groups(marked.select(key, "_print"), key, max_distance)
+    rank = F.struct(F.col("_first").isNull(), "_first", "_print")
+    chosen = groups.groupBy("_component").agg(F.min_by("_print", rank).alias("_print")).select("_print")
+    order = F.struct(F.col(key).isNull(), key, F.xxhash64(*documents.columns))
+    rows = marked.groupBy("_print").agg(F.min_by(F.struct(*documents.columns), order).alias("_row"))
+    return rows.join(chosen, "_print", "left_semi").select("_row.*")

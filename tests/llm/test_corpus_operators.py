@@ -11,6 +11,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stationflow.llm import components, decontamination, simhash, training_order, url_filter, warc
 from stationflow.session import scratch_path
 
@@ -56,6 +57,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert {r["fingerprint"] for r in got if r["component_id"] == 7} == {"0" * 16}
 
 
+def test_one_of_each_keeps_texts_with_missing_or_shared_ids(spark):
+    rows = [(None, "red fox runs"), (None, "blue whale sings"), (None, "old copy here"), (4, "old copy here")]
+    rows += [(1, "first text of one"), (1, "second text of one"), (2, "first text of one"), (3, "same row"), (3, "same row")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each(spark, documents, "")
+    assert got.columns == documents.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([*rows[:2], *rows[3:6], rows[7]], key=str)
+
+
 def test_url_verdicts(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("a.net", "/en/", "allow"), url_filter.Rule("org", "/fr/", "allow")]
     expected = {
