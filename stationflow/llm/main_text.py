@@ -1,10 +1,10 @@
 """Main text of web pages by tag-path ratios.
 
-Every block of text on a page belongs to a root-to-leaf tag path. Text length and punctuation are summed per
-path and divided by the path's number of blocks: article paragraphs share a path with long, punctuated blocks,
-while menus and footers share paths with short, bare ones. Both ratios are smoothed over neighbouring paths in
-page order and multiplied; paths above the page's threshold are content. The element that encloses the content
-nodes is then the article, so its headline and short paragraphs are kept too.
+Every block of text on a page belongs to a root-to-leaf tag path. Text length, without links, and punctuation are
+summed per path and divided by the path's number of blocks: article paragraphs share a path with long, punctuated
+blocks, while menus and footers share paths with short, bare ones. Both ratios are smoothed over neighbouring paths in
+page order and multiplied; all blocks on paths above the page's threshold are content. Element names, such as
+``article`` or a class ``comments``, only weigh the paths. Headlines and short blocks beside the content are added.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ INLINE = frozenset(
 UNSEEN = frozenset(
     "head title script style noscript template iframe object svg math canvas audio video map datalist".split()
 )
-#: Elements that never hold article text.
+#: Elements that rarely hold article text.
 APART = frozenset("nav footer aside form button select textarea dialog menu".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 #: Words of a class or id that mark an element as something other than the article.
@@ -50,6 +50,12 @@ ENDS_P = frozenset(
 )
 SCOPES = frozenset("table ul ol dl select article section div body html".split())
 PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
+#: Elements that group blocks; a block's other elements, such as lists and quotes, belong to the text around them.
+GROUPS = frozenset("div section article main body html nav footer aside form dialog menu".split())
+#: Factor by which an article or main section raises a path, and by which marks lower it.
+WEIGHT = 64
+#: Characters of a block from which it is running text, which class and id words do not lower.
+RUNNING = 200
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -59,13 +65,15 @@ class Element:
     parent: Element | None
     path: str
     unseen: bool
-    apart: bool
+    #: What suggests that the element or one around it is not the article: names in ``<>`` are of tags and roles.
+    marks: frozenset[str]
 
 
 @dataclass
 class Block:
     element: Element
     text: str
+    linked: int
 
 
 class PageParser(HTMLParser):
@@ -74,15 +82,16 @@ class PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.top = Element("", None, "", False, False)
+        self.top = Element("", None, "", False, frozenset())
         self.parts: list[str] = []
+        self.in_link, self.linked = False, 0
 
     def flush(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(self.top, text))
-            self.parts = []
+                self.blocks.append(Block(self.top, text, self.linked))
+            self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         above, given = self.top, dict(attrs)
@@ -95,12 +104,16 @@ class PageParser(HTMLParser):
             above = self.top
         if tag in VOID:
             return
-        apart, unseen = above.apart or is_apart(tag, given, above), above.unseen or tag in UNSEEN or "hidden" in given
+        if tag == "a":
+            self.in_link = "href" in given
+        marks, unseen = marks_of(tag, given, above), tag in UNSEEN or "hidden" in given
         if tag in INLINE:
-            if not apart and not unseen:
+            if not marks and not unseen:
                 return
             self.flush()
-        self.top = Element(tag, above, f"{above.path}/{tag}", unseen, apart)
+        kind = re.sub(r"[\W\d_]+", "-", given.get("class") or "") if tag in GROUPS else ""
+        path = f"{above.path}/{tag}.{kind}" if kind else f"{above.path}/{tag}"
+        self.top = Element(tag, above, path, above.unseen or unseen, above.marks | marks)
 
     def end_open(self, tags: set[str]) -> None:
         """Ends the innermost open element of these tags, unless a new scope has begun since."""
@@ -111,6 +124,8 @@ class PageParser(HTMLParser):
             self.top = at.parent
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a" or tag not in INLINE:
+            self.in_link = False  # also of a link left open
         at = self.top
         while at.parent and at.tag != tag:
             at = at.parent
@@ -123,23 +138,25 @@ class PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.top.unseen:
             self.parts.append(data)
+            self.linked += self.in_link * len(data.strip())
 
     def close(self) -> None:
         super().close()
         self.flush()
 
 
-def is_apart(tag: str, given: dict[str, str | None], above: Element) -> bool:
-    """Whether an element starts a menu, header, footer, notice, advert, form, comment section or the like."""
+def marks_of(tag: str, given: dict[str, str | None], above: Element) -> frozenset[str]:
+    """What marks an element as a menu, header, footer, notice, advert, form, comment section or the like."""
     if tag in ("html", "body", "main", "article"):
-        return False
-    names = {w.lower() for k in ("class", "id") for w in NAME_WORD.findall(given.get(k) or "")}
-    return (
-        tag in APART
-        or (tag == "header" and not marked(above))
-        or (given.get("role") or "").lower() in APART_ROLES
-        or not names.isdisjoint(APART_NAMES)
-    )
+        return frozenset()
+    names = [name for k in ("class", "id") for name in (given.get(k) or "").split()]
+    marks = {n for n in names if not APART_NAMES.isdisjoint(w.lower() for w in NAME_WORD.findall(n))}
+    role = (given.get("role") or "").lower()
+    if tag in APART or (tag == "header" and not marked(above)):
+        marks.add(f"<{tag}>")
+    if role in APART_ROLES:
+        marks.add(f"<{role}>")
+    return frozenset(marks)
 
 
 def marked(at: Element | None) -> Element | None:
@@ -154,37 +171,44 @@ def marked(at: Element | None) -> Element | None:
     return section
 
 
-def content_paths(blocks: list[Block]) -> set[str]:
-    """The tag paths whose smoothed and multiplied length and punctuation ratios reach the page's threshold."""
-    count, length, marks = Counter(), Counter(), Counter()
-    for b in blocks:
-        count[b.element.path] += 1
-        length[b.element.path] += len(b.text)
-        marks[b.element.path] += len(PUNCTUATION.findall(b.text))
-    paths = list(count)  # in page order
-    ratios = np.array([[length[p] / count[p], marks[p] / count[p]] for p in paths])
+def telling_marks(blocks: list[Block]) -> list[frozenset[str]]:
+    """Each block's marks without those of wrappers: what holds most of the text says nothing about it."""
+    within = [b for b in blocks if marked(b.element)] or blocks
+    held: Counter[str] = Counter()
+    for b in within:
+        for mark in b.element.marks:
+            held[mark] += len(b.text)
+    total = sum(len(b.text) for b in within)
+    wrappers = {mark for mark, length in held.items() if 4 * length >= 3 * total}
+    return [b.element.marks - wrappers for b in blocks]
+
+
+def on_content_paths(blocks: list[Block], marks: list[frozenset[str]]) -> list[bool]:
+    """Whether each block's path reaches the page's threshold by its smoothed, multiplied and weighted ratios."""
+    keys = [(b.element.path, m, marked(b.element) is not None) for b, m in zip(blocks, marks)]
+    sums: dict[tuple, np.ndarray] = {}  # in page order
+    for key, b in zip(keys, blocks):
+        length, points = max(len(b.text) - b.linked, 0), len(PUNCTUATION.findall(b.text))
+        sums[key] = sums.get(key, 0) + np.array([length, points + 1, 1.0])
+    ratios = np.array([x[:2] / x[2] for x in sums.values()])
     padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
-    smoothed = (padded[:-2] + 2 * ratios + padded[2:]) / 4
-    fused = smoothed.prod(axis=1)
-    return {p for p, x in zip(paths, fused) if x >= min(fused.std(), fused.max())}
-
-
-def enclosing(blocks: list[Block]) -> Element:
-    """The innermost element that holds nine tenths of these blocks' text."""
-    held: Counter[Element] = Counter()
-    for b in blocks:
-        at = b.element
-        while at:
-            held[at] += len(b.text)
-            at = at.parent
-    total = sum(len(b.text) for b in blocks)
-    return max((e for e in held if 10 * held[e] >= 9 * total), key=lambda e: e.path.count("/"))
-
-
-def within(at: Element | None, outer: Element) -> bool:
-    while at and at is not outer:
+    fused = ((padded[:-2] + 6 * ratios + padded[2:]) / 8).prod(axis=1)
+    fused[ratios[:, 0] == 0] = 0  # nothing but links
+    for i, (_, mark, inside) in enumerate(sums):
+        if inside:
+            fused[i] *= WEIGHT
+        if any(m.startswith("<") for m in mark) or (mark and ratios[i, 0] < RUNNING):
+            fused[i] /= WEIGHT
+    least = min(fused.std(), fused.max() / 8)
+    chosen = {key for key, x in zip(sums, fused) if x >= least}
+    return [key in chosen for key in keys]
+
+
+def group_of(at: Element) -> Element:
+    """The innermost grouping element at or around an element."""
+    while at.parent and at.tag not in GROUPS:
         at = at.parent
-    return at is outer
+    return at
 
 
 def main_text(page: str | None) -> str:
@@ -194,16 +218,29 @@ def main_text(page: str | None) -> str:
     parser = PageParser()
     parser.feed(page)
     parser.close()
-    blocks = [b for b in parser.blocks if not b.element.apart]
-    blocks = [b for b in blocks if marked(b.element)] or blocks
+    blocks = parser.blocks
     if not blocks:
         return ""
-    chosen = content_paths(blocks)
-    outer = enclosing([b for b in blocks if b.element.path in chosen])
-    if not marked(outer) and any(b.element.tag == "h1" and b.element.parent is outer.parent for b in blocks):
-        outer = outer.parent  # a headline beside the text
-    outer = marked(outer) or outer
-    return " ".join(b.text for b in blocks if within(b.element, outer))
+    marks = telling_marks(blocks)
+    chosen = on_content_paths(blocks, marks)
+    first, last = chosen.index(True), len(chosen) - chosen[::-1].index(True)
+    around: dict[Element, frozenset[str]] = {}
+    for b, m, content in zip(blocks, marks, chosen):
+        if content:
+            group = group_of(b.element)
+            around[group] = around.get(group, frozenset()) | m
+    headlines = [i for i in range(first) if blocks[i].element.tag == "h1" and not marks[i]]
+
+    def beside(i: int) -> bool:
+        """Whether a block that is no list of links stands among content, or is text of its own between content."""
+        b, at = blocks[i], blocks[i].element
+        group = group_of(at)
+        if group is at and group not in around and at.parent and first < i < last:
+            group = group_of(at.parent)
+        linked = 2 * b.linked > len(b.text) and not re.fullmatch("h[1-6]", at.tag)
+        return group in around and marks[i] <= around[group] and not linked
+
+    return " ".join(b.text for i, b in enumerate(blocks) if chosen[i] or i in headlines[-1:] or beside(i))
 
 
 @F.pandas_udf(StringType())

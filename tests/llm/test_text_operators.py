@@ -33,11 +33,20 @@ def odd_texts(count: int) -> list[str]:
     return ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(count)]
 
 
+LONG = "A long paragraph, with commas, tells of the harbour. It goes on for a while, as articles do; then it ends here. " * 2
+LONG = LONG.strip() + "."
+
 PAGES = {
     "<body><nav>Menu, with. dots</nav><article><h1>Head</h1><p>One &amp; <b>t</b>wo.<br>Three<p>Four</article>": "Head One & two. Three Four",
     "<div class='cookie-notice'>We use cookies.</div><div><h1>A</h1><p>Long text, with marks. More.</div>": "A Long text, with marks. More.",
     "<main><p>Text, yes.</p><div id=comments><p>Nice, very nice, post!</div><form>Mail <input></form></main>": "Text, yes.",
     "<header>Site</header><article><script>var t='<p>x</p>'</script><p>Only.</p></article><footer>&copy;</footer>": "Only.",
+    f"<nav>Menu</nav><div class='content-sidebar-wrap'><article><h1>Head</h1><p>{LONG}</article></div>": f"Head {LONG}",
+    f"<div class=elementor-widget><h1>Head</h1></div><div class=elementor-widget><p>{LONG}</div>": f"Head {LONG}",
+    f"<form id=page><nav><a href=/>Menu</a></nav><div><h1>Head</h1><p>{LONG}</div></form>": f"Head {LONG}",
+    f"<article><p>{LONG}</p><div class=related-work><p>{LONG}</div><p>End.</article>": f"{LONG} {LONG} End.",
+    f"<article><p>{LONG}</p><ul><li>point</ul><div class=x><p>Nice post!</div><ul><li><a href=/y>More, here.</a></ul></article>": f"{LONG} point",
+    f"<div class=post><h1>Head</h1><p>{LONG}</div><div class=more><article><h3><a href=/t>Teaser</a></h3></article></div>": f"Head {LONG}",
     "just text": "just text",
     "<p></p>": "",
     "": "",
