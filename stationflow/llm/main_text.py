@@ -56,6 +56,8 @@ GROUPS = frozenset("div section article main body html nav footer aside form dia
 WEIGHT = 64
 #: Characters of a block from which it is running text, which class and id words do not lower.
 RUNNING = 200
+#: Most characters and punctuation marks that count of a block, so that one huge block does not outdo all others.
+MOST = (500, 10)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -189,7 +191,7 @@ def on_content_paths(blocks: list[Block], marks: list[frozenset[str]]) -> list[b
     sums: dict[tuple, np.ndarray] = {}  # in page order
     for key, b in zip(keys, blocks):
         length, points = max(len(b.text) - b.linked, 0), len(PUNCTUATION.findall(b.text))
-        sums[key] = sums.get(key, 0) + np.array([length, points + 1, 1.0])
+        sums[key] = sums.get(key, 0) + np.array([min(length, MOST[0]), min(points, MOST[1]) + 1, 1.0])
     ratios = np.array([x[:2] / x[2] for x in sums.values()])
     padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     fused = ((padded[:-2] + 6 * ratios + padded[2:]) / 8).prod(axis=1)

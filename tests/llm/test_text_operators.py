@@ -47,6 +47,8 @@ PAGES = {
     f"<article><p>{LONG}</p><div class=related-work><p>{LONG}</div><p>End.</article>": f"{LONG} {LONG} End.",
     f"<article><p>{LONG}</p><ul><li>point</ul><div class=x><p>Nice post!</div><ul><li><a href=/y>More, here.</a></ul></article>": f"{LONG} point",
     f"<div class=post><h1>Head</h1><p>{LONG}</div><div class=more><article><h3><a href=/t>Teaser</a></h3></article></div>": f"Head {LONG}",
+    f"<nav>Menu</nav><div><p>{LONG}</p><pre>{LONG * 80}</pre><p>{LONG}</p><p>End.</div>": f"{LONG} {LONG * 80} {LONG} End.",
+    f"<section class=a><p>{LONG}</section><section class=b><p>{LONG * 60}</section><section class=c><p>{LONG}</section>": f"{LONG} {LONG * 60} {LONG}",
     "just text": "just text",
     "<p></p>": "",
     "": "",
