@@ -16,6 +16,7 @@ from stationflow.llm.simhash import near_duplicates
 from stationflow.llm.token_counts import count_tokens
 from stationflow.llm.training_order import read_order, write_shards
 from stationflow.llm.url_filter import ALLOW, BLOCK, Rule, declared_links, judge_urls
+from stationflow.llm.vector_forest import near_duplicate_vectors
 from stationflow.llm.warc import RECORD_ID, bundle_pages, read_bundles
 from stationflow.session import scratch_path
 
@@ -23,6 +24,8 @@ from stationflow.session import scratch_path
 CONTEXT_TOKENS = 4096
 #: Least probability of a good text.
 GOOD = 0.7
+#: Least cosine of two embeddings that say the same.
+SAME = 0.93
 URL_RULES = (
     Rule("net", "/", BLOCK),
     Rule("example.net", "/en/", ALLOW),
@@ -127,3 +130,8 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     model = tokenizer_file("piece_bpe_32k.model")
     documents = table(spark, tables, "documents").select("doc_id", "text")
     return documents.select("doc_id", encoded(F.col("text"), model).alias("pieces")).select("doc_id", "pieces.*")
+
+
+def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's near-duplicates of the same label: their number and the group's first one."""
+    return near_duplicate_vectors(table(spark, tables, "embeddings"), SAME)
