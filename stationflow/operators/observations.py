@@ -39,6 +39,12 @@ def consolidate(obs: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
+def day_of(start: Column, stop: Column, zone: str) -> Column:
+    """The calendar day of ``zone`` that holds the middle of an interval, given in microseconds."""
+    middle = F.timestamp_micros(start + F.floor((stop - start) / 2))
+    return utc_date(F.from_utc_timestamp(middle, zone))
+
+
 def daily_extremes(obs: DataFrame, zone: str) -> DataFrame:
     """Per station and day of ``zone``: ``id, day, t_min, t_max, min_seconds, max_seconds``.
 
@@ -47,10 +53,9 @@ def daily_extremes(obs: DataFrame, zone: str) -> DataFrame:
     are made distinct before they are put in order, and a day has few, so repeated requests make no large group.
     """
     start, stop = F.unix_micros("start"), F.unix_micros("stop")
-    middle = F.timestamp_micros(start + F.floor((stop - start) / 2))
     rows = obs.where(F.col("variable").isin(*DAILY) & real_value().isNotNull()).select(
         "id", "variable", "value", start.alias("_from"), stop.alias("_to"),
-        utc_date(F.from_utc_timestamp(middle, zone)).alias("day"),
+        day_of(start, stop, zone).alias("day"),
     )
     length = F.col("_to") - F.col("_from")
     intervals = (
@@ -83,6 +88,31 @@ def daily_extremes(obs: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def monthly_totals(obs: DataFrame, zone: str, min_hours: int = 20, wet: float = 1.0) -> DataFrame:
+    """Per station and month: ``id, month, total, n_days, wet_days, max_day``; ``obs`` has one row per interval.
+
+    A day's amount is the sum over its longest kind of interval (days before hours, hours before quarters) of which
+    ``min_hours`` are there, so amounts delivered at several resolutions count once. Days without one are missing.
+    """
+    start, stop = F.unix_micros("start"), F.unix_micros("stop")
+    rows = obs.where(real_value().isNotNull()).select(
+        "id", "value", (stop - start).alias("_length"), day_of(start, stop, zone).alias("_day")
+    )
+    amounts = (
+        rows.where(F.col("_length").between(1, LONGEST_DAY * 3600 * MICROS))
+        .groupBy("id", "_day", "_length")
+        .agg(F.sum("value").alias("_amount"), F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") * F.col("_length") >= min_hours * 3600 * MICROS)
+    )
+    days = amounts.groupBy("id", "_day").agg(F.max_by("_amount", "_length").alias("_amount"))
+    return days.groupBy("id", F.trunc("_day", "month").alias("month")).agg(
+        F.sum("_amount").alias("total"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.count_if(F.col("_amount") >= wet).alias("wet_days"),
+        F.max("_amount").alias("max_day"),
+    )
+
+
 def monthly_normals(daily: DataFrame, first_year: int, last_year: int, min_hours: int, max_missing: int) -> DataFrame:
     """Per station, variable and calendar month: ``id, variable, month, normal, n_years``.
 

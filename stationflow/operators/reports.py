@@ -60,10 +60,10 @@ def _label_pattern(labels: dict[str, str]) -> str:
     return "(" + "|".join(re.escape(k) for k in labels) + ")"
 
 
-def _label_of(header: Column, labels: dict[str, str]) -> Column:
+def _label_of(header: Column, labels: dict[str, str], other: str | None) -> Column:
     keyword = F.regexp_extract(F.coalesce(header, F.lit("")), _label_pattern(labels), 1)
     mapping = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
-    return F.when(keyword != "", mapping[keyword])
+    return F.when(keyword != "", mapping[keyword]).otherwise(F.lit(other))
 
 
 def _parse_row(line: Column) -> Column:
@@ -116,14 +116,16 @@ def spread_files(reports: DataFrame, min_partitions: int | None = None) -> DataF
     return reports.repartition(wanted, "file_name")
 
 
-def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, prefix_len: int = 7) -> DataFrame:
+def report_structure(
+    reports: DataFrame, labels: dict[str, str] | None = None, prefix_len: int = 7, other: str | None = None
+) -> DataFrame:
     """One row per report file: ``file_name, task, n_blocks, reject_reason, blocks``.
 
     ``blocks`` is an array of structs, one per block in file order, carrying its number, role, line count,
     first line and, for measurement and station tables, the parsed rows. ``reject_reason`` is the first
     file-level reason that applies: ``short_file`` (fewer than two blocks), ``bad_station_table`` (a
     non-number where a number is due), ``bad_value`` (a malformed timestamp or number in a labelled
-    measurement table).
+    measurement table). ``other`` labels tables whose header has none of the keywords.
 
     Roles depend on the distance from the end of the file, so blocks are numbered on the reversed array;
     every lambda reads only its own arguments, and each block is split into lines once.
@@ -136,7 +138,7 @@ def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, p
 
     def block(lines: Column, from_end: Column) -> Column:
         role = F.when(from_end == 0, F.lit(FOOTER)).when(from_end == 1, F.lit(STATIONS)).otherwise(F.lit(MEASUREMENT))
-        variable = F.when(from_end >= 2, _label_of(F.try_element_at(lines, F.lit(2)), labels))
+        variable = F.when(from_end >= 2, _label_of(F.try_element_at(lines, F.lit(2)), labels, other))
         rows = F.when(
             variable.isNotNull(),
             F.transform(_tail(lines, 2), _parse_row),
@@ -185,7 +187,7 @@ def report_structure(reports: DataFrame, labels: dict[str, str] | None = None, p
 
 def file_index(structure: DataFrame) -> DataFrame:
     """The parse without its measurement rows: per file, each block's role, line count, first line,
-    label, row count, first start, last stop and station rows. Small enough to checkpoint and reuse."""
+    label, row count, number of values, first start, last stop and station rows. Small enough to checkpoint and reuse."""
 
     def summary(b: Column) -> Column:
         return F.struct(
@@ -195,6 +197,7 @@ def file_index(structure: DataFrame) -> DataFrame:
             b["first_line"].alias("first_line"),
             b["variable"].alias("variable"),
             F.when(b["rows"].isNotNull(), F.size(b["rows"])).cast("long").alias("n_rows"),
+            F.when(b["rows"].isNotNull(), F.size(F.array_compact(b["rows"]["value"]))).cast("long").alias("n_values"),
             F.array_min(b["rows"]["start"]).alias("first_start"),
             F.array_max(b["rows"]["stop"]).alias("last_stop"),
             b["stations"].alias("stations"),
