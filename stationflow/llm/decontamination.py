@@ -21,12 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-WORD = re.compile(r"\w+")
+from stationflow.session import checkpoint_root
+
+#: Scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = r"\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 #: UTF-8 bytes of items that a pass over the documents looks for; more items take more passes.
-PASS_BYTES = 1 << 24
+PASS_BYTES = 1 << 22
 
 
 def words_of(text: str | None) -> list[str]:
+    """The words of a text, in lower case; every character of an unspaced script is one."""
     return WORD.findall((text or "").lower())
 
 
@@ -45,11 +50,11 @@ def rolled(words: list[str], width: int) -> np.ndarray:
 
 
 class Sketches:
-    """The items of one pass with the sketches of their size partitions."""
+    """Items of one shingle width with the sketches of their size partitions."""
 
-    def __init__(self, items: list[tuple[object, str]], width: int, share: float) -> None:
+    def __init__(self, items: list[tuple[object, list[str]]], width: int, share: float) -> None:
         self.width, self.share = width, share
-        self.items = [(key, shingles(words_of(text), width)) for key, text in items]
+        self.items = [(key, shingles(words, width)) for key, words in items]
         owners: dict[int, list[int]] = defaultdict(list)
         for i, (_, held) in enumerate(self.items):
             largest = (1 << len(held).bit_length()) - 1  # of the partition of sizes with as many binary digits
@@ -60,11 +65,10 @@ class Sketches:
         self.keys = np.array(sorted(owners), np.uint64)
         self.owners = [owners[int(k)] for k in self.keys]
 
-    def found(self, text: str | None) -> list[tuple[object, float]]:
-        """The items that the text holds, with the share of their shingles that it has."""
-        words = words_of(text)
+    def found(self, words: list[str]) -> list[tuple[object, float]]:
+        """The items that a document holds, with the share of their shingles that it has."""
         hashes = rolled(words, self.width)
-        if not len(self.keys) or not len(hashes):
+        if not len(hashes):
             return []
         at = np.searchsorted(self.keys, hashes)
         at = np.unique(at[self.keys[np.minimum(at, len(self.keys) - 1)] == hashes])
@@ -75,6 +79,15 @@ class Sketches:
         return [(self.items[i][0], share) for i, share in sorted(shares) if share >= self.share]
 
 
+def sketched(items: list[tuple[object, str]], words: int, share: float) -> list[Sketches]:
+    """The items by shingle width: ``words``, or all words of an item that has fewer."""
+    widths: dict[int, list[tuple[object, list[str]]]] = defaultdict(list)
+    for key, text in items:
+        if found := words_of(text):
+            widths[min(len(found), words)].append((key, found))
+    return [Sketches(some, width, share) for width, some in sorted(widths.items())]
+
+
 def with_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -83,31 +96,42 @@ def with_leaks(
     item_text: str = "text",
     words: int = 5,
     share: float = 0.8,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """``documents`` with ``leaks``: an array of the benchmark items each one holds, with their ``containment``.
 
     An item is held if ``share`` or more of its distinct shingles of ``words`` words occur, wherever they stand;
-    case and punctuation do not count. Items shorter than one shingle cannot be told from chance and are never
-    found. Null texts hold nothing; repeated items and documents are reported as often as they occur.
+    case and punctuation do not count. A shorter item has one shingle, all its words, so an item of one word is held by
+    every document with that word. Null texts hold nothing, and items without words are held by none; repeated items
+    and documents are reported as often as they occur.
+
+    Tasks and driver hold the items of one pass at a time. If there are several, each pass's result is stored.
     """
+    checkpoint_root(documents.sparkSession)
     items = benchmark.select(item, item_text).where(F.col(item_text).isNotNull())
     size = items.agg(F.sum(F.octet_length(item_text) + 16)).first()[0] or 0
-    passes = math.ceil(size / PASS_BYTES)
+    passes = math.ceil(size / pass_bytes)
     kind = StructType([StructField("item", benchmark.schema[item].dataType), StructField("containment", DoubleType())])
 
     def search(some: list[tuple[object, str]]) -> object:
         @F.pandas_udf(ArrayType(kind))
         def leaks(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            sketches = Sketches(some, words, share)
+            sketches = sketched(some, words, share)
+
+            def held(text: str | None) -> list[dict]:
+                parts = words_of(text)
+                return [{"item": i, "containment": c} for width in sketches for i, c in width.found(parts)]
+
             for batch in texts:
-                yield pd.Series([[{"item": i, "containment": c} for i, c in sketches.found(t)] for t in batch])
+                yield pd.Series([held(text) for text in batch], dtype="object")
 
         # Else exploding the leaks would add a filter on their number, which searches every text once more.
         return leaks.asNondeterministic()(F.col(text))
 
-    found = []
+    found = documents.withColumn("leaks", F.array().cast(ArrayType(kind)))
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64(item_text, item), F.lit(passes)) == k)
-        found.append(search([tuple(row) for row in part.collect()]))
-    none = F.array().cast(ArrayType(kind))
-    return documents.withColumn("leaks", F.concat(*found) if found else none)
+        found = found.withColumn("leaks", F.concat("leaks", search([tuple(row) for row in part.collect()])))
+        if passes > 1:
+            found = found.checkpoint()
+    return found

@@ -20,6 +20,7 @@ from stationflow.llm.vector_forest import near_duplicate_vectors
 from stationflow.llm.warc import RECORD_ID, bundle_pages, read_bundles
 from stationflow.session import scratch_path
 
+BATCH_ROWS = 500
 #: Longest text, in tokens, that fits the context of the models the corpus is for.
 CONTEXT_TOKENS = 4096
 #: Least probability of a good text.
@@ -34,7 +35,13 @@ URL_RULES = (
 )
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Makes the session hand texts to Python in small batches: ten thousand long ones may outgrow a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 

@@ -39,6 +39,8 @@ APART_NAMES = frozenset(
     "navigation menu breadcrumb breadcrumbs sidebar aside footer masthead comment comments commentlist reply replies "
     "disqus share sharing social related recommended recommendations widget toolbar pagination pager".split()
 )
+#: Those of them that name parts of an article too.
+AMBIGUOUS = frozenset("related recommended recommendations search share social widget alert overlay reply replies".split())
 #: A start tag of the key ends an open element of the values, as browsers read unclosed markup.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -54,7 +56,7 @@ PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 GROUPS = frozenset("div section article main body html nav footer aside form dialog menu".split())
 #: Factor by which an article or main section raises a path, and by which marks lower it.
 WEIGHT = 64
-#: Characters of a block from which it is running text, which class and id words do not lower.
+#: Characters of a block from which it is running text, which ambiguous words do not lower.
 RUNNING = 200
 #: Most characters and punctuation marks that count of a block, so that one huge block does not outdo all others.
 MOST = (500, 10)
@@ -65,10 +67,13 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     tag: str
     parent: Element | None
-    path: str
+    #: The number of the tag path.
+    path: int
     unseen: bool
-    #: What suggests that the element or one around it is not the article: names in ``<>`` are of tags and roles.
+    #: What suggests that the element or one around it is not the article; in ``<>`` if that holds for long texts too.
     marks: frozenset[str]
+    #: The innermost article around or at the element, else the outermost main section.
+    section: Element | None = None
 
 
 @dataclass
@@ -84,7 +89,9 @@ class PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.top = Element("", None, "", False, frozenset())
+        self.top = Element("", None, 0, False, frozenset())
+        self.paths: dict[tuple[int, str], int] = {}
+        self.open: Counter[str] = Counter()
         self.parts: list[str] = []
         self.in_link, self.linked = False, 0
 
@@ -114,68 +121,78 @@ class PageParser(HTMLParser):
                 return
             self.flush()
         kind = re.sub(r"[\W\d_]+", "-", given.get("class") or "") if tag in GROUPS else ""
-        path = f"{above.path}/{tag}.{kind}" if kind else f"{above.path}/{tag}"
-        self.top = Element(tag, above, path, above.unseen or unseen, above.marks | marks)
+        path = self.paths.setdefault((above.path, f"{tag}.{kind}"), len(self.paths) + 1)
+        self.top = Element(tag, above, path, above.unseen or unseen, above.marks | marks if marks else above.marks, above.section)
+        if tag == "article" or (tag == "main" and not above.section):
+            self.top.section = self.top
+        self.open[tag] += 1
+
+    def end(self, last: Element) -> None:
+        """Ends an open element and all within it."""
+        while self.top is not last.parent:
+            self.open[self.top.tag] -= 1
+            self.top = self.top.parent
 
     def end_open(self, tags: set[str]) -> None:
         """Ends the innermost open element of these tags, unless a new scope has begun since."""
+        if not any(self.open[tag] for tag in tags):
+            return
         at = self.top
         while at.parent and at.tag not in tags and at.tag not in SCOPES:
             at = at.parent
         if at.tag in tags:
-            self.top = at.parent
+            self.end(at)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a" or tag not in INLINE:
             self.in_link = False  # also of a link left open
-        at = self.top
-        while at.parent and at.tag != tag:
-            at = at.parent
-        if at.parent:
-            self.flush()
-            self.top = at.parent
-        elif tag not in INLINE:
+        if self.open[tag] or tag not in INLINE:
             self.flush()
+        if self.open[tag]:
+            at = self.top
+            while at.tag != tag:
+                at = at.parent
+            self.end(at)
 
     def handle_data(self, data: str) -> None:
         if not self.top.unseen:
             self.parts.append(data)
             self.linked += self.in_link * len(data.strip())
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Reads sections such as ``<![if IE]>`` as comments, which they are in HTML."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def close(self) -> None:
+        if self.rawdata.startswith("<!"):  # a comment that never ends
+            self.rawdata = ""
         super().close()
         self.flush()
 
 
+def name_mark(name: str) -> str | None:
+    """The mark that a class or id gives."""
+    words = {word.lower() for word in NAME_WORD.findall(name)} & APART_NAMES
+    return None if not words else name if words <= AMBIGUOUS else f"<{name}>"
+
+
 def marks_of(tag: str, given: dict[str, str | None], above: Element) -> frozenset[str]:
     """What marks an element as a menu, header, footer, notice, advert, form, comment section or the like."""
     if tag in ("html", "body", "main", "article"):
         return frozenset()
     names = [name for k in ("class", "id") for name in (given.get(k) or "").split()]
-    marks = {n for n in names if not APART_NAMES.isdisjoint(w.lower() for w in NAME_WORD.findall(n))}
+    marks = {mark for name in names if (mark := name_mark(name))}
     role = (given.get("role") or "").lower()
-    if tag in APART or (tag == "header" and not marked(above)):
+    if tag in APART or (tag == "header" and not above.section):
         marks.add(f"<{tag}>")
     if role in APART_ROLES:
         marks.add(f"<{role}>")
     return frozenset(marks)
 
 
-def marked(at: Element | None) -> Element | None:
-    """The innermost article around (or at) an element, else its main section, else none."""
-    section = None
-    while at:
-        if at.tag == "article":
-            return at
-        if at.tag == "main":
-            section = at
-        at = at.parent
-    return section
-
-
 def telling_marks(blocks: list[Block]) -> list[frozenset[str]]:
     """Each block's marks without those of wrappers: what holds most of the text says nothing about it."""
-    within = [b for b in blocks if marked(b.element)] or blocks
+    within = [b for b in blocks if b.element.section] or blocks
     held: Counter[str] = Counter()
     for b in within:
         for mark in b.element.marks:
@@ -187,7 +204,7 @@ def telling_marks(blocks: list[Block]) -> list[frozenset[str]]:
 
 def on_content_paths(blocks: list[Block], marks: list[frozenset[str]]) -> list[bool]:
     """Whether each block's path reaches the page's threshold by its smoothed, multiplied and weighted ratios."""
-    keys = [(b.element.path, m, marked(b.element) is not None) for b, m in zip(blocks, marks)]
+    keys = [(b.element.path, m, b.element.section is not None) for b, m in zip(blocks, marks)]
     sums: dict[tuple, np.ndarray] = {}  # in page order
     for key, b in zip(keys, blocks):
         length, points = max(len(b.text) - b.linked, 0), len(PUNCTUATION.findall(b.text))

@@ -31,7 +31,7 @@ class Vocabulary(dict):
     """Word to its bucket and its mark in one number; looked up once per distinct word, within a bound."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 1 << 19:
+        if len(self) >= 1 << 16:
             self.clear()
         letters = bool(LETTER.search(word))
         mark = 3 + (4 if SYMBOL.search(word) else 0) + (2 if letters and len(word) > 1 and word.isupper() else 0) + (not letters)

@@ -67,7 +67,9 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
     if max_distance not in (0, 1, 2):
         raise ValueError("max_distance must be 0, 1 or 2")
     (name,) = fingerprints.columns
-    keys = fingerprints.select(F.col(name).alias("a"), F.explode(ball(F.col(name))).alias("key"))
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.repartition(tasks, name)  # each row becomes 65 keys
+    keys = spread.select(F.col(name).alias("a"), F.explode(ball(F.col(name))).alias("key"))
     met = keys.groupBy("key").agg(F.collect_list("a").alias("values")).where(F.size("values") > 1)
     centre = F.array_min("values") if max_distance == 2 else F.when(F.array_contains("values", F.col("key")), F.col("key"))
     links = met.select(F.explode("values").alias("a"), centre.alias("b"))

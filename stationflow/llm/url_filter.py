@@ -56,10 +56,13 @@ def fitting_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 
 
 def address(url: Column) -> Column:
-    """The address a URL usually redirects to: https, no ``www.`` or ``m.``, fragment, tracking or closing slash."""
+    """The address a URL usually redirects to: https, no ``www.`` or ``m.``, fragment, tracking or closing slash.
+
+    ``www.de`` and ``m.de`` are hosts of their own, since no name is left without their first part.
+    """
     steps = [
         (r"#.*$", ""),
-        (r"^\s*https?://(?:(?:www|m)\.)?", "https://"),
+        (r"^\s*https?://(?:(?:www|m)\.(?=[^/?#]*\.))?", "https://"),
         (r"(?<=[?&])(?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*(?:&|$)", ""),
         (r"[?&]$", ""),
         (r"(?:/index)?\.html?$|/$", ""),
@@ -67,13 +70,38 @@ def address(url: Column) -> Column:
     return reduce(lambda text, step: F.regexp_replace(text, F.lit("(?i)" + step[0]), F.lit(step[1])), steps, url)
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """The address that a link on the page at ``url`` leads to; null if it is none of the web."""
+    origin = F.regexp_extract(url, r"(?i)^\s*(https?:)//[^/?#]*", 0)
+    path = F.regexp_extract(url, r"^[^/]*//[^/?#]*([^?#]*)", 1)
+    whole = (
+        F.when(link.startswith("/"), link)
+        .when(link.rlike("^[?#]|^$"), F.concat(path, link))
+        .otherwise(F.concat(F.regexp_replace(path, "[^/]*$", ""), link))
+    )
+    parts = F.split(F.regexp_extract(whole, "^/?([^?#]*)", 1), "/")
+
+    def step(above: Column, part: Column) -> Column:
+        up = F.slice(above, F.lit(1), F.greatest(F.size(above) - 1, F.lit(0)))
+        return F.when(part == "..", up).when(part == ".", above).otherwise(F.concat(above, F.array(part)))
+
+    plain = F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+    return (
+        F.when(link.rlike("(?i)^https?://"), link)
+        .when(link.rlike("(?i)^[a-z][a-z0-9+.-]*:") | (origin == ""), None)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(origin, "^[^/]*", 0), link))
+        .otherwise(F.concat(origin, F.lit("/"), plain, F.regexp_extract(whole, "[?#].*$", 0)))
+    )
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Links from each page's URL to the absolute canonical and refresh addresses that its HTML declares."""
+    """Links from each page's URL to the canonical and refresh addresses that its HTML declares."""
     tag = r"(?is)<(?:link|meta)\s[^>]*(?:rel\s*=\s*[\"']?canonical|http-equiv\s*=\s*[\"']?refresh)[^>]*>"
     tags = F.filter(F.regexp_extract_all(html, F.lit(tag), F.lit(0)), lambda t: t != "")
     found = pages.where(F.col(html).isNotNull()).select(F.col(url).alias("source"), F.explode(tags).alias("tag"))
-    target = F.regexp_extract("tag", r"(?is)(?:href\s*=\s*[\"']?|url\s*=\s*['\"]?)(https?://[^\"'\s>]+)", 1)
-    return found.select("source", target.alias("target")).where("target != ''")
+    link = F.regexp_extract("tag", r"(?is)\s(?:href\s*=\s*[\"']?|content\s*=[^>]*url\s*=\s*['\"]?)([^\"'\s>]+)", 1)
+    link = F.regexp_replace(link, "(?i)&(?:amp|#38|#x26);", "&")
+    return found.where(link != "").select("source", resolved(link, F.col("source")).alias("target")).dropna()
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:

@@ -91,6 +91,28 @@ def test_declared_links(spark):
     assert {r["target"] for r in url_filter.declared_links(pages).collect()} == {"https://b.com/y", "https://c.com/"}
 
 
+def test_relative_and_encoded_links(spark):
+    links = {
+        "/de/x?a=1&amp;b=2": "http://a.com/de/x?a=1&b=2",
+        "../up/./y": "http://a.com/p/up/y",
+        "z": "http://a.com/p/q/z",
+        "?n=/../1": "http://a.com/p/q/r?n=/../1",
+        "//b.com/c": "http://b.com/c",
+        "HTTPS://c.com": "HTTPS://c.com",
+        "../../../../top": "http://a.com/top",
+        "mailto:x@y.invalid": None,
+    }
+    for link, target in links.items():
+        pages = spark.createDataFrame([("http://a.com/p/q/r?s#t", f"<link rel=canonical href='{link}'>")], "url string, html string")
+        assert [r["target"] for r in url_filter.declared_links(pages).collect()] == [t for t in [target] if t]
+
+
+def test_spellings_of_an_address(spark):
+    urls = ["http://www.de/x", "http://m.de/x", "http://www.a.de/x/", "https://m.a.de/x#top", "http://a.de/x?utm_source=b"]
+    got = spark.createDataFrame([(u,) for u in urls], "url string").select(url_filter.address(F.col("url"))).collect()
+    assert [r[0] for r in got] == ["https://www.de/x", "https://m.de/x", *["https://a.de/x"] * 3]
+
+
 def test_archives_give_back_every_record(spark):
     long = "é\r\n\r\n" * 50
     rows = [(2, "http://a b", long), (1, None, long), (3, "u", "short"), (4, "u", "short"), (None, None, None), (5, "u", long)]
@@ -135,10 +157,28 @@ def test_leaks_are_those_of_a_full_comparison(spark):
         for i, s in sets.items()
         if s and len(s & held) >= 0.8 * len(s)
     }
+    whole = [(i, decontamination.words_of(t)) for i, t in items]
+    expected |= {  # shorter than a shingle: all words in a row
+        (d, i)
+        for d, text in texts
+        for i, parts in whole
+        if 0 < len(parts) < 5 and f" {' '.join(parts)} " in f" {' '.join(decontamination.words_of(text))} "
+    }
     assert {tuple(r) for r in found.collect()} == expected and expected
     assert decontamination.with_leaks(documents, benchmark.limit(0)).where("size(leaks) = 0").count() == 81
 
 
+def test_short_and_unspaced_items_in_several_passes(spark):
+    texts = [(1, "So: the Answer, is 42!"), (2, "他说今天的天气非常好，我们去公园散步吧。"), (3, "the answer was 42"), (4, "答案")]
+    items = [(1, "The answer is 42."), (2, "今天的天气非常好"), (3, "42"), (4, "?"), (5, "答案是")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for size in (1 << 20, 30):
+        found = decontamination.with_leaks(documents, benchmark, pass_bytes=size)
+        got = {r["doc_id"]: sorted(leak["item"] for leak in r["leaks"]) for r in found.collect()}
+        assert got == {1: [1, 3], 2: [2], 3: [3], 4: []}
+
+
 def test_slots_are_a_permutation():
     for count in (1, 2, 3, 17, 1000, 4097):
         slots = training_order.permuted(np.arange(count), count, key=3)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -49,6 +50,14 @@ PAGES = {
     f"<div class=post><h1>Head</h1><p>{LONG}</div><div class=more><article><h3><a href=/t>Teaser</a></h3></article></div>": f"Head {LONG}",
     f"<nav>Menu</nav><div><p>{LONG}</p><pre>{LONG * 80}</pre><p>{LONG}</p><p>End.</div>": f"{LONG} {LONG * 80} {LONG} End.",
     f"<section class=a><p>{LONG}</section><section class=b><p>{LONG * 60}</section><section class=c><p>{LONG}</section>": f"{LONG} {LONG * 60} {LONG}",
+    f"<article><p>{LONG}</p><section id=comments><p>{LONG}</p><p>Nice post!</p></section></article>": LONG,
+    f"<article><p>{LONG}</p></article><div class=comment-list><p>{LONG}</div>": LONG,
+    f"<div><h1>Head</h1><p>{LONG}</p><p>{LONG}</div><div class='comments'><p>{LONG}</div>": f"Head {LONG} {LONG}",
+    f"<div class=cookie-notice><p>{LONG}</div><article><p>{LONG}</p></article>": LONG,
+    f"<div class=sidebar><p>{LONG}</div><div class=text><p>{LONG}</p><p>{LONG}</div>": f"{LONG} {LONG}",
+    f"<article><p>{LONG}</p><div class=advertisement>{LONG}</div><p>End.</article>": f"{LONG} End.",
+    "<![if IE]><p>One, two.<![endif]><p>Three.<![%s <p>": "One, two. Three.",
+    "<p>One, two.<!-- open <p>Three.": "One, two.",
     "just text": "just text",
     "<p></p>": "",
     "": "",
@@ -60,6 +69,12 @@ def test_main_text(page):
     assert main_text.main_text(page) == PAGES[page]
 
 
+def test_main_text_of_deep_pages():
+    start = time.process_time()
+    assert main_text.main_text("<div class=a>" * 20_000 + "Deep, text." + "</b></span>" * 20_000) == "Deep, text."
+    assert time.process_time() - start < 3
+
+
 def test_main_text_of_tables(spark):
     rows = [(1, None, "old"), (1, None, "old"), (None, "<p>x y", None)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
