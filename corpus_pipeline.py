@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.llm.decontamination import with_leaks
-from stationflow.llm.jobs import GOOD, quality_model, table, tokenizer_file
+from stationflow.llm.jobs import GOOD, bound_batches, quality_model, table, tokenizer_file
 from stationflow.llm.pieces import encoded
 from stationflow.llm.quality_rules import judge_quality
 from stationflow.llm.simhash import one_of_each
@@ -31,6 +31,7 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
+    bound_batches(spark)
     return one_of_each(docs)
 
 
@@ -41,6 +42,7 @@ def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their SentencePiece ids."""
+    bound_batches(spark)
     return docs.withColumn("piece_ids", encoded(F.col("text"), tokenizer_file("piece_bpe_32k.model"))["piece_ids"])
 
 
