@@ -113,22 +113,72 @@ def monthly_totals(obs: DataFrame, zone: str, min_hours: int = 20, wet: float =
     )
 
 
-def monthly_normals(daily: DataFrame, first_year: int, last_year: int, min_hours: int, max_missing: int) -> DataFrame:
-    """Per station, variable and calendar month: ``id, variable, month, normal, n_years``.
-
-    ``daily`` are daily extremes. A day counts when its intervals cover ``min_hours``, and a year's month when at
-    most ``max_missing`` of its days do not count. The normal is the mean of the years' monthly means.
-    """
+def counting_days(daily: DataFrame, min_hours: int) -> DataFrame:
+    """Daily extremes as ``id, day, variable, value``: those whose intervals cover ``min_hours``."""
     kinds = F.array(
         *(
             F.struct(F.lit(variable).alias("variable"), F.col(value).alias("value"), F.col(covered).alias("seconds"))
             for variable, (value, covered) in DAILY.items()
         )
     )
-    days = daily.where(F.year("day").between(first_year, last_year)).select("id", "day", F.inline(kinds))
+    days = daily.select("id", "day", F.inline(kinds))
+    return days.where(F.col("value").isNotNull() & (F.col("seconds") >= min_hours * 3600)).drop("seconds")
+
+
+def yearly_indices(days: DataFrame) -> DataFrame:
+    """Per station and year, how many counting days are frosty, icy or hot, and the longest runs of them.
+
+    ``days`` are counting days. Runs end with the year and at days that do not count. Columns are null where no day of
+    their variable counts.
+    """
+    value, highest, lowest = F.col("value"), F.col("variable") == "T_MAX", F.col("variable") == "T_MIN"
+    kinds = {
+        "summer_days": highest & (value > 25),
+        "ice_days": highest & (value < 0),
+        "frost_days": lowest & (value < 0),
+        "tropical_nights": lowest & (value > 20),
+    }
+    years = days.select("id", F.year("day").alias("year"), "day", "variable", *(k.alias(n) for n, k in kinds.items()))
+    counts = years.groupBy("id", "year").agg(
+        F.count_if(highest).alias("max_days"), F.count_if(lowest).alias("min_days"), *(F.count_if(n).alias(n) for n in kinds)
+    )
+    # Days of a run differ equally from their rank.
+    rank = F.row_number().over(Window.partitionBy("id", "year", "variable").orderBy("day"))
+    runs = (
+        years.where("summer_days or frost_days")
+        .withColumn("_run", F.date_sub("day", rank))
+        .groupBy("id", "year", "variable", "_run")
+        .count()
+        .groupBy("id", "year")
+        .agg(F.max(F.when(highest, F.col("count"))).alias("_summer"), F.max(F.when(lowest, F.col("count"))).alias("_frost"))
+    )
+
+    def known(name: str, count: str | Column, of: str) -> Column:
+        return F.when(F.col(of) > 0, F.coalesce(count, F.lit(0))).alias(name)
+
+    return counts.join(runs, ["id", "year"], "left").select(
+        "id",
+        "year",
+        "max_days",
+        "min_days",
+        known("summer_days", "summer_days", "max_days"),
+        known("ice_days", "ice_days", "max_days"),
+        known("frost_days", "frost_days", "min_days"),
+        known("tropical_nights", "tropical_nights", "min_days"),
+        known("longest_summer_run", "_summer", "max_days"),
+        known("longest_frost_run", "_frost", "min_days"),
+    )
+
+
+def monthly_normals(daily: DataFrame, first_year: int, last_year: int, min_hours: int, max_missing: int) -> DataFrame:
+    """Per station, variable and calendar month: ``id, variable, month, normal, n_years``.
+
+    ``daily`` are daily extremes. A day counts when its intervals cover ``min_hours``, and a year's month when at
+    most ``max_missing`` of its days do not count. The normal is the mean of the years' monthly means.
+    """
+    days = counting_days(daily.where(F.year("day").between(first_year, last_year)), min_hours)
     months = (
-        days.where(F.col("value").isNotNull() & (F.col("seconds") >= min_hours * 3600))
-        .groupBy("id", "variable", F.last_day("day").alias("_end"))
+        days.groupBy("id", "variable", F.last_day("day").alias("_end"))
         .agg(F.avg("value").alias("_mean"), F.count(F.lit(1)).alias("_days"))
         .where(F.dayofmonth("_end") - F.col("_days") <= max_missing)
     )

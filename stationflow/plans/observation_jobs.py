@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators import observations
-from stationflow.session import scratch_path
-from stationflow.sources.tables import read_observations, read_task_payloads
+from stationflow.operators import neighbours, observations
+from stationflow.session import checkpoint_root, scratch_path
+from stationflow.sources.tables import read_observations, read_station_catalog, read_task_payloads
 
 #: Days are those of the stations' own clock.
 STATION_ZONE = "Europe/Rome"
 FIRST_YEAR, LAST_YEAR = 1991, 2020
 #: A day needs values for so many hours, and a month may lack so many days.
 MIN_HOURS, MAX_MISSING = 20, 10
+#: How far neighbours are, and by how many degrees a station may differ from them.
+NEAR_KM, TOLERANCE = 50.0, 10.0
 
 
 def consolidate_observations(spark: SparkSession, base: str) -> DataFrame:
@@ -36,3 +38,32 @@ def monthly_temperature_normals(spark: SparkSession, base: str) -> DataFrame:
     )
     daily = observations.daily_extremes(read_observations(spark, base).where(near), STATION_ZONE)
     return observations.monthly_normals(daily, FIRST_YEAR, LAST_YEAR, MIN_HOURS, MAX_MISSING)
+
+
+def _compared_days(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The catalogued stations' counting days, stored once, and what their neighbours let expect."""
+    stations = read_station_catalog(spark, base)
+    checkpoint_root(spark)
+    days = observations.counting_days(daily_temperature_extremes(spark, base), MIN_HOURS)
+    days = days.join(stations.select("id"), "id", "left_semi").checkpoint()
+    return days, neighbours.expected_values(days, neighbours.station_pairs(stations, NEAR_KM))
+
+
+def neighbour_check(spark: SparkSession, base: str) -> DataFrame:
+    """Every station's daily extremes beside those of stations nearby, to find faulty or wrongly resolved stations."""
+    return neighbours.neighbour_check(*_compared_days(spark, base), TOLERANCE)
+
+
+def complete_daily_series(spark: SparkSession, base: str) -> DataFrame:
+    """Daily series without holes: missing days are estimated from the neighbours."""
+    return neighbours.complete_series(*_compared_days(spark, base))
+
+
+def series_breaks(spark: SparkSession, base: str) -> DataFrame:
+    """Months in which a station's level shifts against its neighbours, as after a move or a new sensor."""
+    return neighbours.series_breaks(neighbour_check(spark, base))
+
+
+def yearly_climate_indices(spark: SparkSession, base: str) -> DataFrame:
+    """Frost, ice and summer days and tropical nights per station and year."""
+    return observations.yearly_indices(observations.counting_days(daily_temperature_extremes(spark, base), MIN_HOURS))
