@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
 #: Distinct words that a worker remembers from one group of texts to the next.
-REMEMBERED = 1 << 16
+REMEMBERED = 1 << 18
 #: Words solved in one go, and the longest of them; longer ones are solved alone.
 TOGETHER, WIDEST = 1 << 12, 32
 #: Characters of the texts that are encoded as one group.
@@ -212,6 +212,7 @@ def encoded(text: Column, model_file: str) -> Column:
                 ids = pieces.encode(group)
                 same = [pieces.decode(found) == (text or "") for found, text in zip(ids, group)]
                 yield pd.DataFrame({"piece_ids": ids, "lossless": same})
+        pieces.clear()  # an idle worker keeps the table only
 
     return encode(text)
 
