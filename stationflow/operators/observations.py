@@ -92,7 +92,8 @@ def monthly_totals(obs: DataFrame, zone: str, min_hours: int = 20, wet: float =
     """Per station and month: ``id, month, total, n_days, wet_days, max_day``; ``obs`` has one row per interval.
 
     A day's amount is the sum over its longest kind of interval (days before hours, hours before quarters) of which
-    ``min_hours`` are there, so amounts delivered at several resolutions count once. Days without one are missing.
+    ``min_hours`` are there, so amounts delivered at several resolutions count once. Days without one are missing. Sums are rounded, so that ten
+    tenths of a millimetre make a wet day in whatever order they are added.
     """
     start, stop = F.unix_micros("start"), F.unix_micros("stop")
     rows = obs.where(real_value().isNotNull()).select(
@@ -101,7 +102,7 @@ def monthly_totals(obs: DataFrame, zone: str, min_hours: int = 20, wet: float =
     amounts = (
         rows.where(F.col("_length").between(1, LONGEST_DAY * 3600 * MICROS))
         .groupBy("id", "_day", "_length")
-        .agg(F.sum("value").alias("_amount"), F.count(F.lit(1)).alias("_rows"))
+        .agg(F.round(F.sum("value"), 9).alias("_amount"), F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") * F.col("_length") >= min_hours * 3600 * MICROS)
     )
     days = amounts.groupBy("id", "_day").agg(F.max_by("_amount", "_length").alias("_amount"))

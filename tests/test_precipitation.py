@@ -93,3 +93,11 @@ def test_monthly_totals_count_each_amount_once(spark):
     table = spark.createDataFrame(rows, "id string, start timestamp, stop timestamp, value double")
     got = {(r["id"], str(r["month"])): tuple(r)[2:] for r in observations.monthly_totals(table, "Europe/Rome").collect()}
     assert got == {("a", "2020-02-01"): (15.5, 3, 2, 10.0), ("a", "2020-01-01"): (1.0, 1, 1, 1.0)}
+
+
+def test_ten_tenths_make_a_wet_day(spark):
+    start, hour = dt.datetime(2020, 1, 31, 23), dt.timedelta(hours=1)
+    rows = [("a", start + i * hour, start + (i + 1) * hour, 0.1 if i < 10 else 0.0) for i in range(20)]
+    table = spark.createDataFrame(rows, "id string, start timestamp, stop timestamp, value double")
+    (row,) = observations.monthly_totals(table.coalesce(1), "Europe/Rome").collect()
+    assert (row["total"], row["wet_days"], row["max_day"]) == (1.0, 1, 1.0)

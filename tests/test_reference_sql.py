@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from stationflow.plans import audit_jobs, catalog_jobs, ingest_jobs, observation_jobs, planning_jobs, registry_jobs
+from stationflow.plans import audit_jobs, catalog_jobs, ingest_jobs, observation_jobs, planning_jobs, precipitation_jobs, registry_jobs
 from stationflow.plans.reference_sql import reference_sql_by_query
 from tests.compare import assert_same
 
 JOBS = {}
-for module in (catalog_jobs, planning_jobs, registry_jobs, audit_jobs, ingest_jobs, observation_jobs):
+for module in (catalog_jobs, planning_jobs, registry_jobs, audit_jobs, ingest_jobs, observation_jobs, precipitation_jobs):
     for name in reference_sql_by_query():
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)
