@@ -144,9 +144,14 @@ def write_shards(
     shards.write.option("compression", "zstd").parquet(folder)
 
 
+def shards_from(shards: DataFrame, slot: int) -> DataFrame:
+    """The shards that hold a slot or later ones."""
+    return shards.where(F.col("first_slot") + F.size("sequences") > slot)
+
+
 def read_order(shards: DataFrame, length: int = 1024, from_slot: int = 0) -> DataFrame:
     """The sequences from a slot on: ``slot``, ``shard``, ``byte_offset``, ``key``, ``part`` and ``n_tokens``."""
-    rows = shards.select("shard", "first_slot", F.posexplode("sequences").alias("at", "s"))
+    rows = shards_from(shards, from_slot).select("shard", "first_slot", F.posexplode("sequences").alias("at", "s"))
     return rows.select(
         (F.col("first_slot") + F.col("at")).alias("slot"),
         "shard",
@@ -155,3 +160,20 @@ def read_order(shards: DataFrame, length: int = 1024, from_slot: int = 0) -> Dat
         "s.part",
         "s.n_tokens",
     ).where(F.col("slot") >= from_slot)
+
+
+def read_tokens(shards: DataFrame, length: int = 1024, from_slot: int = 0) -> DataFrame:
+    """The token ids from a slot on, to resume training there: ``slot`` and ``tokens``, without the filling.
+
+    Each record is cut out of its shard at its offset; shards before the slot are not opened.
+    """
+
+    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, data, counts in zip(batch["first_slot"], batch["data"], batch["counts"]):
+                at = range(max(from_slot - first, 0), len(counts))
+                tokens = [np.frombuffer(data, "<u2", counts[i], 2 * length * i).astype(np.int32) for i in at]
+                yield pd.DataFrame({"slot": [first + i for i in at], "tokens": tokens})
+
+    kept = shards_from(shards, from_slot).select("first_slot", "data", F.col("sequences.n_tokens").alias("counts"))
+    return kept.mapInPandas(records, "slot long, tokens array<int>")

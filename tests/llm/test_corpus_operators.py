@@ -205,3 +205,8 @@ def test_shards_hold_every_token_at_its_place(spark):
     for key, text in rows[:4] + rows[5:31]:
         assert parts[key] == [*encoding.encode_ordinary(text or ""), encoding.n_vocab]
     assert training_order.read_order(shards, length=16, from_slot=10).count() == len(places) - 10
+
+    later = {r["slot"]: r["tokens"] for r in training_order.read_tokens(shards, length=16, from_slot=10).collect()}
+    assert later == {
+        r["slot"]: np.frombuffer(data[r["shard"]], "<u2", r["n_tokens"], r["byte_offset"]).tolist() for r in places if r["slot"] >= 10
+    }
