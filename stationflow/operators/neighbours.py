@@ -15,9 +15,10 @@ LAPSE = 0.0065
 
 
 def station_pairs(stations: DataFrame, within_km: float) -> DataFrame:
-    """Ordered pairs of stations at most ``within_km`` apart: ``id, near, rise``.
+    """Ordered pairs of stations at most ``within_km`` apart: ``id, near, rise, area``.
 
-    ``rise`` is the height of ``near`` above ``id`` in metres, 0 if one of them is unknown. Stations are put into the
+    ``rise`` is the height of ``near`` above ``id`` in metres, 0 if one of them is unknown. Stations ``id`` of one
+    ``area``, twice as wide as ``within_km``, share most of their neighbours. Stations are put into the
     cubes of a grid around the earth and meet those of their own and the adjacent cubes only, so the work follows the
     number of pairs; neither poles nor the date line need care.
     """
@@ -27,7 +28,9 @@ def station_pairs(stations: DataFrame, within_km: float) -> DataFrame:
     xyz = (F.cos("lat") * F.cos("lon"), F.cos("lat") * F.sin("lon"), F.sin("lat"))
     cell = [F.floor(x / side) for x in xyz]
     around = [F.struct(*((c + s).alias(n) for c, s, n in zip(cell, steps, "xyz"))) for steps in product((-1, 0, 1), repeat=3)]
-    here = placed.withColumn("cell", F.struct(*(c.alias(n) for c, n in zip(cell, "xyz"))))
+    here = placed.withColumns(
+        {"cell": F.struct(*(c.alias(n) for c, n in zip(cell, "xyz"))), "area": F.xxhash64(*(F.floor(c / 2) for c in cell))}
+    )
     there = placed.select(*(F.col(c).alias(f"{c}2") for c in placed.columns), F.explode(F.array(*around)).alias("cell"))
 
     def square(x: Column) -> Column:
@@ -38,19 +41,67 @@ def station_pairs(stations: DataFrame, within_km: float) -> DataFrame:
     )
     km = 2 * EARTH_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
     pairs = here.join(there, "cell").where((F.col("id") != F.col("id2")) & (km <= within_km))
-    return pairs.select("id", F.col("id2").alias("near"), F.coalesce(F.col("height2") - F.col("height"), F.lit(0.0)).alias("rise"))
+    rise = F.coalesce(F.col("height2") - F.col("height"), F.lit(0.0))
+    return pairs.select("id", F.col("id2").alias("near"), rise.alias("rise"), "area")
+
+
+def medians(values: pd.DataFrame, stations: pd.DataFrame) -> pd.DataFrame:
+    """The median of each station's neighbours for every day and variable that one of them has.
+
+    ``values`` are those of the neighbours (``near, variable, day, value``); ``stations`` have their neighbours in lists
+    (``id, first, last, near, rise``), and get days from ``first`` to ``last`` only.
+    """
+    made = [(np.array([], "object"), np.array([], "int32"), np.array([], "object"), np.array([]), np.array([], "int64"))]
+    row, names = pd.factorize(values["near"])
+    kind, variables = pd.factorize(values["variable"])
+    day, days = pd.factorize(values["day"], sort=True)
+    table = np.full((len(variables), len(days), len(names)), np.nan)
+    table[kind, day, row] = values["value"]
+    names = pd.Index(names)
+    for station in stations.itertuples():
+        at = names.get_indexer(station.near)
+        some = slice(*np.searchsorted(days, [station.first, station.last + 1]))
+        seen = np.sort(table[:, some, at[at >= 0]] + LAPSE * station.rise[at >= 0])  # missing values come last
+        n = np.count_nonzero(~np.isnan(seen), axis=2)
+        v, d = np.nonzero(n)
+        n = n[v, d]
+        expected = 0.5 * seen[v, d, (n - 1) // 2] + 0.5 * seen[v, d, n // 2]
+        made.append((np.full(len(n), station.id, "object"), days[some][d], variables[v], expected, n))
+    return pd.DataFrame(dict(zip(("id", "day", "variable", "expected", "n_neighbours"), map(np.concatenate, zip(*made)))))
 
 
 def expected_values(days: DataFrame, pairs: DataFrame) -> DataFrame:
     """What the neighbours let expect for each station, day and variable: ``id, day, variable, expected, n_neighbours``.
 
-    ``days`` (``id, day, variable, value``) are the measured values; the expected one is the median of the neighbours',
-    brought to the station's height.
+    ``days`` (``id, day, variable, value``) are the measured values, one per station, day and variable; the expected one
+    is the median of the neighbours', brought to the station's height. Each station gets the days from its first measured
+    one to its last. A task compares the stations of one ``area`` over one year (without areas in ``pairs``, one station),
+    so values are copied to the few areas around them and not to every neighbour, of which dense networks have hundreds.
     """
-    seen = days.withColumnRenamed("id", "near").join(pairs, "near")
-    return seen.groupBy("id", "day", "variable").agg(
-        F.median(F.col("value") + LAPSE * F.col("rise")).alias("expected"), F.count(F.lit(1)).alias("n_neighbours")
+    if "area" not in pairs.columns:
+        pairs = pairs.withColumn("area", F.xxhash64("id"))
+    spans = days.groupBy("id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    lists = pairs.groupBy("area", "id").agg(F.collect_list(F.struct("near", "rise")).alias("_near"))
+    stations = lists.join(spans, "id").select(
+        F.col("area").alias("place"),
+        F.explode(F.sequence(F.year("first"), F.year("last"))).alias("year"),
+        "id",
+        F.unix_date("first").alias("first"),
+        F.unix_date("last").alias("last"),
+        F.col("_near.near").alias("near"),
+        F.col("_near.rise").alias("rise"),
+    )
+    values = (
+        days.withColumnRenamed("id", "near")
+        .join(pairs.select("near", "area").distinct(), "near")
+        .select("area", F.year("day").alias("year"), "near", "variable", F.unix_date("day").alias("day"), "value")
+    )
+    compared = (
+        values.groupBy("area", "year")
+        .cogroup(stations.groupBy("place", "year"))
+        .applyInPandas(medians, "id string, day int, variable string, expected double, n_neighbours long")
     )
+    return compared.withColumn("day", F.date_from_unix_date("day"))
 
 
 def neighbour_check(days: DataFrame, expected: DataFrame, tolerance: float) -> DataFrame:

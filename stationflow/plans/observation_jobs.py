@@ -46,7 +46,8 @@ def _compared_days(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
     checkpoint_root(spark)
     days = observations.counting_days(daily_temperature_extremes(spark, base), MIN_HOURS)
     days = days.join(stations.select("id"), "id", "left_semi").checkpoint()
-    return days, neighbours.expected_values(days, neighbours.station_pairs(stations, NEAR_KM))
+    measuring = stations.join(days.select("id").distinct(), "id", "left_semi")
+    return days, neighbours.expected_values(days, neighbours.station_pairs(measuring, NEAR_KM))
 
 
 def neighbour_check(spark: SparkSession, base: str) -> DataFrame:

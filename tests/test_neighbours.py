@@ -53,6 +53,26 @@ def test_holes_are_filled_from_neighbours(spark):
     assert got["b", 2] == (None, "missing") and len(got) == 8
 
 
+def test_areas_lose_no_neighbour(spark):
+    draw = random.Random(7)
+    stations = [(f"s{i}", None, "n", int(draw.uniform(10, 12) * 1e6), int(draw.uniform(44, 45) * 1e6), draw.uniform(0, 900), None) for i in range(30)]
+    first = {r[0]: draw.randrange(150, 230) for r in stations}  # around the turn of the year
+    measured = days(spark, [(i, n + k, round(draw.uniform(-9, 9), 1)) for i, n in first.items() for k in (0, 1, 3, 6)])
+    pairs = neighbours.station_pairs(spark.createDataFrame(stations, schemas.STATION_CATALOG), 50.0)
+    value = {(r["id"], r["day"]): r["value"] for r in measured.collect()}
+    near = {}
+    for r in pairs.collect():
+        near.setdefault(r["id"], []).append((r["near"], r["rise"]))
+    wanted = {}
+    for i in near:
+        for n in range(first[i], first[i] + 7):  # no day before or after the station's own series
+            day = DAY + dt.timedelta(n)
+            if seen := [value[j, day] + 0.0065 * rise for j, rise in near[i] if (j, day) in value]:
+                wanted[i, day] = (pytest.approx(float(np.median(seen))), len(seen))
+    got = {(r["id"], r["day"]): (r["expected"], r["n_neighbours"]) for r in neighbours.expected_values(measured, pairs).collect()}
+    assert got == wanted and len(got) > 30
+
+
 def test_breaks_of_stepped_series():
     x = np.concatenate([np.zeros(30), np.full(20, 2.0), np.full(15, -1.0)]) + np.tile([0.1, -0.1], 33)[:65]
     found, _ = neighbours.shifts(x, 10.0, 12)
