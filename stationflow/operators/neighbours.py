@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_KM = 6371.0
@@ -119,13 +119,9 @@ def complete_series(days: DataFrame, expected: DataFrame) -> DataFrame:
     """
     spans = days.groupBy("id", "variable").agg(F.sequence(F.min("day"), F.max("day")).alias("_days"))
     every = spans.select("id", "variable", F.explode("_days").alias("day"))
-    usual = (
-        days.join(expected, ["id", "day", "variable"])
-        .groupBy("id", "variable", F.month("day").alias("_month"))
-        .agg(F.avg(F.col("value") - F.col("expected")).alias("_offset"))
-    )
     known = every.join(days, ["id", "variable", "day"], "left").join(expected, ["id", "variable", "day"], "left")
-    joined = known.withColumn("_month", F.month("day")).join(usual, ["id", "variable", "_month"], "left")
+    offset = F.avg(F.col("value") - F.col("expected")).over(Window.partitionBy("id", "variable", F.month("day")))
+    joined = known.withColumn("_offset", offset)
     estimate = F.col("expected") + F.col("_offset")
     source = F.when(F.col("value").isNotNull(), "measured").when(estimate.isNotNull(), "estimated").otherwise("missing")
     return joined.select("id", "variable", "day", F.coalesce("value", estimate).alias("value"), source.alias("source"))

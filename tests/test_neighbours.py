@@ -73,6 +73,13 @@ def test_areas_lose_no_neighbour(spark):
     assert got == wanted and len(got) > 30
 
 
+def test_series_are_compared_once(spark, capsys):
+    measured = days(spark, [("a", 0, 10.0), ("b", 0, 8.0)])
+    expected = neighbours.expected_values(measured, spark.createDataFrame([("a", "b", 0.0)], "id string, near string, rise double"))
+    neighbours.complete_series(measured, expected).explain()
+    assert capsys.readouterr().out.count("FlatMapCoGroupsInPandas") == 1
+
+
 def test_breaks_of_stepped_series():
     x = np.concatenate([np.zeros(30), np.full(20, 2.0), np.full(15, -1.0)]) + np.tile([0.1, -0.1], 33)[:65]
     found, _ = neighbours.shifts(x, 10.0, 12)
