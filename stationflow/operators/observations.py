@@ -60,6 +60,7 @@ def daily_extremes(obs: DataFrame, zone: str) -> DataFrame:
     length = F.col("_to") - F.col("_from")
     intervals = (
         rows.where((length > 0) & (length <= LONGEST_DAY * 3600 * MICROS))
+        .repartition("id", "day")  # serves all steps below, so that the store is shuffled once
         .groupBy("id", "day", "variable", "_from", "_to")
         .agg(F.min("value").alias("_least"), F.max("value").alias("_most"))
     )

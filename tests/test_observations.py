@@ -62,3 +62,8 @@ def test_normals_weigh_years_equally_and_leave_out_thin_months(spark):
     daily = spark.createDataFrame(rows, "id string, day date, t_min double, t_max double, min_seconds long, max_seconds long")
     got = sorted(tuple(r) for r in observations.monthly_normals(daily, 1991, 2020, 20, 10).collect())
     assert got == [("S", "T_MAX", 1, 10.0, 1), ("S", "T_MIN", 1, 2.0, 2)]
+
+
+def test_daily_extremes_shuffle_the_store_once(spark, capsys):
+    observations.daily_extremes(spark.createDataFrame([], schemas.OBSERVATIONS), "Europe/Rome").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
