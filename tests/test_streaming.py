@@ -43,3 +43,14 @@ def test_stream_equals_batch(spark):
     assert sum(streamed.values()) == 8
     rejects = spark.read.parquet(f"{root}/rejects").collect()
     assert [(r["task"], r["reason"]) for r in rejects] == [("t2", "short_file")]
+
+
+def test_measurements_of_few_files_stay_on_the_executors(spark, capsys):
+    stations = spark.createDataFrame(STATIONS, schemas.STATION_CATALOG)
+    payloads = spark.createDataFrame([], schemas.TASK_PAYLOADS)
+    files = tempfile.mkdtemp(prefix="few-") + "/files"
+    reports_frame(spark, [("report-t1.csv", REPORT)]).write.parquet(files)
+    tables = build_report_tables(spark.read.parquet(files), stations, payloads, few=True)
+    tables.observations.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "BuildRight" in joins[0]
